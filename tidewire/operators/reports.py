@@ -116,7 +116,7 @@ def article_revision_stats(stored: DataFrame) -> DataFrame:
                  F.min(cat).alias("_lo"), F.max(cat).alias("_hi"),
                  F.count_if(cat.isNull()).alias("_nulls"), F.count(cat).alias("_values"))
             .withColumn("category_changed",
-                        (F.col("_lo") != F.col("_hi"))
+                        F.coalesce(F.col("_lo") != F.col("_hi"), F.lit(False))
                         | ((F.col("_nulls") > 0) & (F.col("_values") > 0)))
             .drop("_lo", "_hi", "_nulls", "_values"))
 
