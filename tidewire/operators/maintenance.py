@@ -45,6 +45,16 @@ def _store_files(store: ArticleStore) -> int:
     return n + sum(fs.count_data_files(store.spark, p) for p in store.batches.paths(after=store.snapshot()[1]))
 
 
+def write_tasks(spark: SparkSession, rows: int, target_rows_per_file: int = 2_000_000) -> int:
+    """Tasks for a rewrite: enough for the target file size, and at least one per core.
+
+    Rows are range-partitioned, so each task writes a contiguous run of
+    partitions and a partition is split only at task boundaries: the rewrite
+    makes at most ``tasks - 1`` files more than it has partitions.
+    """
+    return max(math.ceil(rows / target_rows_per_file), spark.sparkContext.defaultParallelism, 1)
+
+
 def compact_table(store: ArticleStore, target_rows_per_file: int = 2_000_000,
                   sort_by: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> RewriteReport:
     """Rewrite the table into few large files, keeping its partitioning.
@@ -57,8 +67,9 @@ def compact_table(store: ArticleStore, target_rows_per_file: int = 2_000_000,
     files_before = _store_files(store)
     current = store.read()
     rows = current.count()
-    files = max(1, math.ceil(rows / target_rows_per_file))
-    path = store.write_snapshot(current, upto=upto, expected_rows=rows, files=files, sort_by=sort_by)
+    path = store.write_snapshot(current, upto=upto, expected_rows=rows,
+                                files=write_tasks(store.spark, rows, target_rows_per_file),
+                                sort_by=sort_by)
     return RewriteReport(rows, rows, files_before, fs.count_data_files(store.spark, path), path)
 
 
@@ -82,8 +93,8 @@ def expire_analytics(store: ArticleStore, as_of, archive_path: str,
     if archived != n_expired:
         raise RuntimeError(f"archive holds {archived} rows, expected {n_expired}; nothing expired")
     n_kept = kept.count()
-    files = max(1, math.ceil(n_kept / 2_000_000))
-    path = store.write_snapshot(kept, upto=upto, expected_rows=n_kept, files=files,
+    path = store.write_snapshot(kept, upto=upto, expected_rows=n_kept,
+                                files=write_tasks(store.spark, n_kept),
                                 sort_by=("kafka_partition", "kafka_offset"))
     return RewriteReport(n_kept + n_expired, n_kept, 0, fs.count_data_files(store.spark, path), path)
 

@@ -73,19 +73,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def count_data_files(spark: SparkSession, directory: str) -> int:
-    """Data files under a directory, recursively, skipping hidden and marker files."""
-    fs, p = _fs(spark, directory)
-    if not fs.exists(p):
+def count_data_files(spark: SparkSession, directory: str, fmt: str = "parquet") -> int:
+    """Data files of a dataset folder, as Spark lists them (hidden and marker files skipped)."""
+    if not exists(spark, directory):
         return 0
-    it = fs.listFiles(p, True)
-    n = 0
-    while it.hasNext():
-        status = it.next()
-        rel = status.getPath().toString()[len(p.toString()):]
-        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part):
-            n += 1
-    return n
+    return len(spark.read.format(fmt).load(directory).inputFiles())
 
 
 def work_root(spark: SparkSession) -> str:

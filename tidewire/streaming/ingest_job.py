@@ -118,13 +118,13 @@ class IngestJob:
         return ingest.coerce_article_types(ingest.parse_articles(ingest.decode_envelope(batch)))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         started = time.perf_counter()
-        as_of = self.batch_time(batch_id)
-        s = self.settings
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if batch.isEmpty():
+                return
+            as_of = self.batch_time(batch_id)
+            s = self.settings
             typed = self.typed(batch, as_of)
             if s.validate:
                 rows = ingest.valid_rows(typed)
@@ -138,10 +138,8 @@ class IngestJob:
             routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
             counts = routed.agg(F.count(F.lit(1)).alias("n"),
                                 F.count_if("is_hot").alias("hot")).first()
-            if s.validate:
-                rejected = ingest.rejected_records(typed)
-                if not rejected.isEmpty():
-                    self.tables.rejected.write(rejected, batch_key(batch_id))
+            if s.validate and counts["n"] < batch.count():
+                self.tables.rejected.write(ingest.rejected_records(typed), batch_key(batch_id))
             if self.enrich is not None and counts["n"] > 0:
                 self.tables.features.write(self.enrich(routed), batch_key(batch_id))
             if counts["n"] > 0:
