@@ -7,6 +7,8 @@ whole-stage-codegen span per partition, with no shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,12 @@ def parse_articles(decoded: DataFrame) -> DataFrame:
     fields are ignored, and a non-string value arrives as its compact JSON
     text.  ``empty`` marks a null or empty value, ``corrupt`` anything that
     is not a JSON object.
+
+    The per-status counts are recorded as observed metrics (named
+    ``parse_articles_<token>``, visible to query listeners and in streaming
+    progress).  The observation also keeps Catalyst from pushing later
+    filters on parsed fields beneath the parser, which would parse every
+    value twice.
     """
     data = F.from_json("value", schemas.WIRE, {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
                                                 "mode": "PERMISSIVE"})
@@ -44,10 +52,14 @@ def parse_articles(decoded: DataFrame) -> DataFrame:
               .when(F.col("_j").isNull() | F.col(f"_j.{schemas.CORRUPT_COLUMN}").isNotNull(),
                     F.lit("corrupt"))
               .otherwise(F.lit("ok")))
-    ok = status == "ok"
+    parsed = parsed.withColumn("parse_status", status).observe(
+        f"parse_articles_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("parse_status") == "corrupt").alias("corrupt"),
+        F.count_if(F.col("parse_status") == "empty").alias("empty"))
+    ok = F.col("parse_status") == "ok"
     fields = [F.when(ok, F.col(f"_j.{n}")).alias(n) for n in schemas.WIRE_FIELDS]
-    return parsed.select("key", "partition", "offset", "timestamp", *fields,
-                         status.alias("parse_status"), "value")
+    return parsed.select("key", "partition", "offset", "timestamp", *fields, "parse_status", "value")
 
 
 def coerce_article_types(parsed: DataFrame) -> DataFrame:

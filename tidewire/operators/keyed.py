@@ -54,10 +54,15 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     and a row's position is the count of the partitions before it plus its
     index inside its own partition.  The per-partition counts have one row per
     partition, a bounded size, so they are broadcast.
+
+    The sorted rows are checkpointed to the session's checkpoint folder first:
+    the counts and the rows must see the very same partitions, which two
+    independently planned (and adaptively coalesced) shuffles do not promise.
     """
     ordered = (df.orderBy(*order)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     prior = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(prior), F.lit(0)))

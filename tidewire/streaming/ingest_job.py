@@ -120,12 +120,13 @@ class IngestJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        typed = None
         try:
             if batch.isEmpty():
                 return
             as_of = self.batch_time(batch_id)
             s = self.settings
-            typed = self.typed(batch, as_of)
+            typed = self.typed(batch, as_of).persist(StorageLevel.MEMORY_AND_DISK)
             if s.validate:
                 rows = ingest.valid_rows(typed)
                 hot_eligible = F.lit(True)
@@ -135,10 +136,9 @@ class IngestJob:
             routed = route_batch(ingest.stamp_processing_time(rows, as_of), as_of,
                                  s.retention.hot_days)
             routed = routed.withColumn("is_hot", F.col("is_hot") & hot_eligible)
-            routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
             counts = routed.agg(F.count(F.lit(1)).alias("n"),
                                 F.count_if("is_hot").alias("hot")).first()
-            if s.validate and counts["n"] < batch.count():
+            if s.validate and counts["n"] < typed.count():
                 self.tables.rejected.write(ingest.rejected_records(typed), batch_key(batch_id))
             if self.enrich is not None and counts["n"] > 0:
                 self.tables.features.write(self.enrich(routed), batch_key(batch_id))
@@ -158,8 +158,9 @@ class IngestJob:
                     [(counts["n"], counts["hot"], counts["n"], finished,
                       (time.perf_counter() - started) * 1000.0)], schemas.STORAGE_METRICS)
                 self.tables.metrics.write(metrics.coalesce(1), batch_key(batch_id))
-            routed.unpersist()
         finally:
+            if typed is not None:
+                typed.unpersist()
             batch.unpersist()
 
 
