@@ -166,3 +166,20 @@ def test_unvalidated_stream_stores_every_message(spark, tables_dir):
                 .select("partition", "offset").distinct().count())
     assert got.count() == distinct
     assert got.where(F.col("id").isNull()).count() > 0
+
+
+def test_stream_enrichment_matches_batch_features(spark, tables_dir):
+    from tidewire.operators import enrich, ingest
+
+    got = stream_jobs.enriched_stream_features(spark, tables_dir)
+    as_of = topic_as_of(spark, tables_dir)
+    msgs = spark.read.schema(schemas.ENVELOPE).parquet(table_path(tables_dir, "news_messages"))
+    valid = ingest.distinct_messages(ingest.valid_rows(ingest.typed_messages(msgs, as_of)))
+    assert got.count() == valid.count()
+    ents = enrich.extract_entities(valid.select(F.concat_ws(":", "partition", "offset").alias("id"),
+                                                "title", "description"))
+    want = {r["id"]: list(r["entities"]) for r in ents.collect()}
+    have = {f"{r['partition']}:{r['offset']}": list(r["entities"]) for r in got.collect()}
+    assert have == want
+    stream_kw = stream_jobs.stream_keywords_fixed_df(spark, tables_dir)
+    assert rows(got, ["partition", "offset", "keywords"]) == rows(stream_kw, ["partition", "offset", "keywords"])

@@ -205,11 +205,14 @@ def document_frequency_table(latest_articles: DataFrame, min_letters: int = 3) -
 
 def enrich_articles(articles: DataFrame, lexicon: DataFrame, dictionary: DataFrame,
                     switches: Enrichment = DEFAULT.enrichment, key: Sequence[str] = ("id",),
-                    max_lookup_rows: int = DEFAULT.max_lookup_rows) -> DataFrame:
+                    max_lookup_rows: int = DEFAULT.max_lookup_rows,
+                    document_frequency: tuple[DataFrame, int] | None = None) -> DataFrame:
     """The key plus every feature; a switched-off feature gives its default ([] or null).
 
     Entities, readability, and (with small lookups) sentiment and topics are
     one projection; only keywords need a shuffle, joined back on the key.
+    With ``document_frequency`` (a fixed (token, df) table and its document
+    count) keywords are scored against it instead of against ``articles``.
     """
     key = list(key)
     on = switches.enabled
@@ -237,9 +240,67 @@ def enrich_articles(articles: DataFrame, lexicon: DataFrame, dictionary: DataFra
     out = base.select(*cols)
     for extra in joins:
         out = out.join(extra, key, "left")
-    if on and switches.keywords:
+    if on and switches.keywords and document_frequency is not None:
+        table, n_docs = document_frequency
+        out = out.join(keywords_against(base, table, n_docs, key, switches.keyword_count,
+                                        switches.keyword_min_letters), key, "left")
+    elif on and switches.keywords:
         out = out.join(extract_keywords(base, key, switches.keyword_count,
                                         switches.keyword_min_letters), key, "left")
     else:
         out = out.withColumn("keywords", empty_list())
     return out.select(*key, "entities", "sentiment", "topics", "keywords", "readability_score")
+
+
+class StreamEnrichment:
+    """Enrichment of micro-batches against lookups fixed when the stream starts.
+
+    The lexicon and dictionary maps and the document count are prepared once,
+    so every batch is scored the same way whatever its boundaries.
+    """
+
+    def __init__(self, lexicon: DataFrame, dictionary: DataFrame, document_frequency: DataFrame,
+                 switches: Enrichment = DEFAULT.enrichment,
+                 max_lookup_rows: int = DEFAULT.max_lookup_rows):
+        self.switches = switches
+        self.lexicon, self.dictionary = lexicon, dictionary
+        self.max_lookup_rows = max_lookup_rows
+        self.weights = lexicon_map(lexicon) if small_enough(lexicon, max_lookup_rows) else None
+        self.topics = dictionary_map(dictionary) if small_enough(dictionary, max_lookup_rows) else None
+        first = document_frequency.select("n_docs").limit(1).collect()
+        self.table = document_frequency.select("token", "df")
+        self.n_docs = int(first[0]["n_docs"]) if first else 0
+
+    def __call__(self, rows: DataFrame, key: Sequence[str] = ("partition", "offset")) -> DataFrame:
+        key = list(key)
+        s, on = self.switches, self.switches.enabled
+        base = with_tokens(rows.select(*key, "id", "title", "description"))
+        text = article_text()
+        cols = [*key, "id",
+                (entities(text) if on and s.entities else empty_list()).alias("entities"),
+                (readability(text) if on else F.lit(None).cast("double")).alias("readability_score")]
+        joins = []
+        if on and s.sentiment and self.weights is not None:
+            cols.append(_label(lexicon_score(F.col("_tokens"), self.weights)).alias("sentiment"))
+        elif on and s.sentiment:
+            joins.append(score_sentiment(base, self.lexicon, key, self.max_lookup_rows)
+                         .select(*key, "sentiment"))
+        else:
+            cols.append(F.lit(None).cast("string").alias("sentiment"))
+        if on and s.topics and self.topics is not None:
+            cols.append(topic_list(F.col("_tokens"), self.topics, s.min_topic_hits).alias("topics"))
+        elif on and s.topics:
+            joins.append(assign_topics(base, self.dictionary, s.min_topic_hits, key,
+                                       self.max_lookup_rows))
+        else:
+            cols.append(empty_list().alias("topics"))
+        out = base.select(*cols)
+        for extra in joins:
+            out = out.join(extra, key, "left")
+        if on and s.keywords:
+            out = out.join(keywords_against(base, self.table, self.n_docs, key, s.keyword_count,
+                                            s.keyword_min_letters), key, "left")
+        else:
+            out = out.withColumn("keywords", empty_list())
+        return out.select(*key, "id", "entities", "sentiment", "topics", "keywords",
+                          "readability_score")

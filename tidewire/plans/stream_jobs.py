@@ -13,7 +13,7 @@ from tidewire.plans.common import HISTORY, HOT, MESSAGES, table_path, topic_as_o
 from tidewire.settings import DEFAULT, Settings
 from tidewire.sinks import fs
 from tidewire.streaming import aggregates
-from tidewire.streaming.ingest_job import IngestTables, read_metrics, run_ingest
+from tidewire.streaming.ingest_job import IngestJob, IngestTables, read_metrics, run_ingest
 
 
 @dataclass
@@ -23,17 +23,39 @@ class StreamRun:
 
 
 def run_stream(spark: SparkSession, tables_dir: str, as_of=None, settings: Settings = DEFAULT,
-               with_history: bool = False, max_files_per_trigger: int | None = None) -> StreamRun:
+               with_history: bool = False, max_files_per_trigger: int | None = None,
+               enrichment=None) -> StreamRun:
     """Run the ingest stream over the whole topic into fresh tables seeded with the stored ones."""
     as_of = topic_as_of(spark, tables_dir, as_of)
     root = fs.work_root(spark)
     tables = IngestTables.at(spark, root, hot_initial=table_path(tables_dir, HOT),
                              analytics_initial=table_path(tables_dir, HISTORY) if with_history else None)
+    job = IngestJob(spark, tables, as_of, settings, enrich=enrichment)
     run_ingest(spark, table_path(tables_dir, MESSAGES), tables, f"{root}/_checkpoint",
-               as_of=as_of, settings=settings, max_files_per_trigger=max_files_per_trigger)
+               as_of=as_of, settings=settings, max_files_per_trigger=max_files_per_trigger, job=job)
     return StreamRun(tables, as_of)
 
 
+FEATURES = ("partition int, offset bigint, id string, entities array<string>, sentiment string, "
+            "topics array<string>, keywords array<string>, readability_score double")
+
+
+def enriched_stream_features(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Features of every distinct valid streamed message, computed before routing.
+
+    Sentiment and topics use the caller's lexicon and dictionary; keywords are
+    scored against the document frequencies of the stored articles, fixed when
+    the stream starts, so the features do not depend on batch boundaries.
+    """
+    from tidewire.plans.common import dictionary, lexicon
+    from tidewire.plans.enrich_jobs import keyword_document_frequency
+
+    features = enrich.StreamEnrichment(lexicon(spark, tables_dir), dictionary(spark, tables_dir),
+                                       keyword_document_frequency(spark, tables_dir))
+    run = run_stream(spark, tables_dir, as_of, enrichment=features)
+    return run.tables.features.read(FEATURES)
+
+
 def ingest_news_stream(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The analytics rows the ingest stream appended: one per distinct valid message."""
     return run_stream(spark, tables_dir, as_of).tables.analytics.read_batches()
