@@ -15,8 +15,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work (JSON parsing, text regexes) at least one partition per core.
+
+    A large table scans into many partitions and is left alone; a small one
+    may scan into a single partition, whose rows are then dealt round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(tables_dir, MESSAGES))
+    return spread(read_messages(spark, table_path(tables_dir, MESSAGES)))
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,7 +34,7 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_hot(spark, table_path(tables_dir, HOT))
+    return spread(read_hot(spark, table_path(tables_dir, HOT)))
 
 
 def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ from pyspark.sql.types import StructType
 from tidewire.sinks import fs
 
 
+# Folders become visible only through their marker, so tasks may commit their
+# files in place: the job commit then has no per-file renames to do.
+COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
 @dataclass(frozen=True)
 class Segment:
     key: str
@@ -56,7 +61,8 @@ class SegmentLog:
         if current is not None and not replace:
             return False
         name = f"{key}~{(current.seq if current else 0) + 1:06d}~{fs.token()}"
-        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+        writer = (df.write.mode("errorifexists").format(fmt).options(**COMMIT_OPTIONS)
+                  .options(**(options or {})))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.data_dir}/seg={name}")

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from tidewire.sinks import fs
-from tidewire.sinks.segments import SegmentLog
+from tidewire.sinks.segments import COMMIT_OPTIONS, SegmentLog
 
 
 def batch_key(batch_id: int) -> str:
@@ -105,7 +105,7 @@ class ArticleStore:
             out = out.repartitionByRange(max(1, files), *order) if order else out.repartition(max(1, files))
             if order:
                 out = out.sortWithinPartitions(*order)
-        writer = out.write.mode("errorifexists").options(**self._options())
+        writer = out.write.mode("errorifexists").options(**COMMIT_OPTIONS).options(**self._options())
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
