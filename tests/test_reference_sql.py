@@ -28,6 +28,7 @@ JOBS = {
     "recent_top_k": stored_jobs.recent_top_k,
     "recent_top_k_per_category": stored_jobs.recent_top_k_per_category,
     "partitioned_layout": storage_jobs.partitioned_layout,
+    "legacy_analytics_export": storage_jobs.legacy_analytics_export,
     "write_cold_tier": storage_jobs.write_cold_tier,
     "write_archive_tier": storage_jobs.write_archive_tier,
     "expire_analytics_table": storage_jobs.expire_analytics_table,
@@ -80,3 +81,29 @@ def test_approx_distinct_within_tolerance(spark, sf001):
         assert r["rows"] == e[1]
         assert abs(r["approx_authors"] - e[2]) <= 0.05 * e[2] + 1
         assert abs(r["approx_ids"] - e[3]) <= 0.05 * e[3] + 1
+
+
+def test_enrichment_equals_its_parts(spark, sf001):
+    whole = {r["id"]: r for r in enrich_jobs.enrich_articles(spark, sf001).collect()}
+    parts = {
+        "entities": enrich_jobs.extract_entities(spark, sf001),
+        "sentiment": enrich_jobs.score_sentiment(spark, sf001),
+        "topics": enrich_jobs.assign_topics(spark, sf001),
+        "keywords": enrich_jobs.extract_keywords(spark, sf001),
+        "readability_score": enrich_jobs.readability_score(spark, sf001),
+    }
+    for column, df in parts.items():
+        for r in df.collect():
+            assert whole[r["id"]][column] == r[column], (column, r["id"])
+
+
+def test_switched_off_features_give_defaults(spark, sf0001):
+    from tidewire.settings import Enrichment
+
+    off = enrich_jobs.enrich_articles(spark, sf0001, Enrichment(enabled=False)).collect()
+    assert all(r["entities"] == [] and r["sentiment"] is None and r["topics"] == []
+               and r["keywords"] == [] and r["readability_score"] is None for r in off)
+    some = enrich_jobs.enrich_articles(spark, sf0001, Enrichment(sentiment=False, keywords=False))
+    rows = some.collect()
+    assert all(r["sentiment"] is None and r["keywords"] == [] for r in rows)
+    assert any(r["entities"] for r in rows) and all(r["readability_score"] is not None for r in rows)

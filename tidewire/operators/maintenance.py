@@ -8,6 +8,7 @@ use them and can be cleaned up by the storage's own lifecycle rules.
 
 from __future__ import annotations
 
+import logging
 import math
 import time
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from tidewire.sinks.segments import SegmentLog
 from tidewire.sinks.store import ArticleStore
 
 HOT_ARRIVAL = ("kafka_timestamp", "kafka_partition", "kafka_offset")
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,10 @@ def compact_table(store: ArticleStore, target_rows_per_file: int = 2_000_000,
     path = store.write_snapshot(current, upto=upto, expected_rows=rows,
                                 files=write_tasks(store.spark, rows, target_rows_per_file),
                                 sort_by=sort_by)
-    return RewriteReport(rows, rows, files_before, fs.count_data_files(store.spark, path), path)
+    report = RewriteReport(rows, rows, files_before, fs.count_data_files(store.spark, path), path)
+    log.info("compacted %s: %d rows, %d files -> %d", store.root, rows, report.files_before,
+             report.files_after)
+    return report
 
 
 def expire_analytics(store: ArticleStore, as_of, archive_path: str,
@@ -96,6 +101,8 @@ def expire_analytics(store: ArticleStore, as_of, archive_path: str,
     path = store.write_snapshot(kept, upto=upto, expected_rows=n_kept,
                                 files=write_tasks(store.spark, n_kept),
                                 sort_by=("kafka_partition", "kafka_offset"))
+    log.info("analytics table %s: kept %d rows, archived and removed %d", store.root, n_kept,
+             n_expired)
     return RewriteReport(n_kept + n_expired, n_kept, 0, fs.count_data_files(store.spark, path), path)
 
 
@@ -120,6 +127,8 @@ def expire_hot(store: ArticleStore, as_of, days: int = 7) -> tuple[int, int, str
                         F.count_if(F.col("published") >= limit).alias("kept")).first()
     kept = latest.where(F.col("published") >= limit)
     path = store.write_snapshot(kept, upto=upto, expected_rows=counts["kept"])
+    log.info("hot table %s: kept %d articles, removed %d", store.root, counts["kept"],
+             counts["n"] - counts["kept"])
     return counts["kept"], counts["n"] - counts["kept"], path
 
 
