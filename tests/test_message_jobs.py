@@ -187,3 +187,30 @@ def test_hot_table_after_stream(spark, topic):
     cols = ["id", "title", "published", "category", "processing_timestamp", "tags"]
     got = stream_jobs.hot_table_after_stream(spark, tables_dir)
     assert spark_counter(got, cols) == counter(table.values(), cols)
+
+
+def test_stream_keywords_against_fixed_frequencies(spark, topic):
+    from decimal import ROUND_HALF_UP, Decimal
+    import math
+
+    import regex
+
+    tables_dir, _, _, typed = topic
+    from tidewire.plans.enrich_jobs import keyword_document_frequency
+
+    frequencies = keyword_document_frequency(spark, tables_dir).collect()
+    df = {r["token"]: r["df"] for r in frequencies}
+    n = frequencies[0]["n_docs"] if frequencies else 0
+    expected = {}
+    for t in ref.distinct(typed):
+        if t["errors"]:
+            continue
+        text = "\n".join(x for x in (t["title"], t["description"]) if x is not None)
+        counts = Counter(w for w in regex.findall(r"\p{L}+", text.lower()) if len(w) >= 3)
+        scored = [(Decimal(c * math.log((n + 1) / (df.get(w, 0) + 1))).quantize(
+            Decimal("0.000001"), rounding=ROUND_HALF_UP), w) for w, c in counts.items()]
+        scored.sort(key=lambda s: (-s[0], s[1]))
+        expected[(t["partition"], t["offset"])] = [w for _, w in scored[:5]]
+    got = {(r["partition"], r["offset"]): list(r["keywords"])
+           for r in stream_jobs.stream_keywords_fixed_df(spark, tables_dir).collect()}
+    assert got == expected
