@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tests import reference_model as ref
+from tests import message_model as ref
 from tests.conftest import data_dir, norm
 from tidewire.plans import ingest_jobs, stream_jobs
 from tidewire.plans.common import topic_as_of

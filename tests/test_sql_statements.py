@@ -1,4 +1,4 @@
-"""Each job with a reference statement in plans/sql gives the same rows as DuckDB."""
+"""Each job with a DuckDB statement in plans/sql gives the same rows as the statement."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", statements())
-def test_job_matches_reference_sql(spark, name, tables):
+def test_job_matches_its_statement(spark, name, tables):
     from tests.conftest import data_dir
 
     tables_dir = data_dir(tables)

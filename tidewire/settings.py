@@ -1,4 +1,4 @@
-"""Defaults of the pipeline: retention windows, tiers and enrichment switches."""
+"""Defaults of the ingest job: retention windows, tiers and enrichment switches."""
 
 from __future__ import annotations
 
