@@ -15,10 +15,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...],
                       compression: str = "zstd", max_records_per_file: int | None = None) -> None:
     """Write ``df`` laid out by ``partition_by`` into a new folder.
 
-    Rows are clustered by the partition columns first, so each partition is
-    written by few tasks and ends up in few files.
+    Rows are clustered by the partition columns first (a rebalance, which
+    adaptive execution splits where one partition dominates), so each
+    partition is written by few tasks and ends up in few files.
     """
-    writer = (df.repartition(*partition_by).write.mode("errorifexists")
+    writer = (df.hint("rebalance", *partition_by).write.mode("errorifexists")
               .option("compression", compression).partitionBy(*partition_by))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))

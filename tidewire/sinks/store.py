@@ -121,7 +121,9 @@ class ArticleStore:
         """Append one micro-batch; a batch already committed is skipped."""
         out = self._write(df)
         if self.partition_by:
-            out = out.repartition(*self.partition_by)
+            # Adaptive execution splits a dominant partition across tasks and
+            # merges small ones, so each batch writes few files without skew.
+            out = out.hint("rebalance", *self.partition_by)
         return self.batches.write(out, batch_key(batch_id), partition_by=self.partition_by,
                                   options=self._options())
 
