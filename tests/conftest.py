@@ -60,7 +60,8 @@ def duck(tables_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone with daylight saving: the statements must not depend on it.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con

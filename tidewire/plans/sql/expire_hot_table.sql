@@ -1,3 +1,3 @@
-WITH a AS (SELECT CAST(CAST(max(processing_timestamp) AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ) AS as_of
+WITH a AS (SELECT CAST(CAST(max(processing_timestamp) AT TIME ZONE 'UTC' AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS as_of
            FROM hot_articles)
-SELECT h.* FROM hot_articles h, a WHERE h.published >= as_of - INTERVAL 7 DAY
+SELECT h.* FROM hot_articles h, a WHERE (h.published AT TIME ZONE 'UTC') >= as_of - INTERVAL 7 DAY

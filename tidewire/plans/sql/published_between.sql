@@ -1,4 +1,4 @@
-WITH d AS (SELECT CAST(max(kafka_timestamp) AS DATE) AS day FROM article_history)
+WITH d AS (SELECT CAST(max(kafka_timestamp) AT TIME ZONE 'UTC' AS DATE) AS day FROM article_history)
 SELECT h.* FROM article_history h, d
-WHERE h.published >= CAST(d.day AS TIMESTAMPTZ)
-  AND h.published <= CAST(d.day AS TIMESTAMPTZ) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND
+WHERE (h.published AT TIME ZONE 'UTC') >= CAST(d.day AS TIMESTAMP)
+  AND (h.published AT TIME ZONE 'UTC') <= CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND

@@ -4,7 +4,7 @@ WITH t AS (
   FROM hot_articles),
 s AS (SELECT t.id, sum(l.weight) AS score FROM t JOIN sentiment_lexicon l ON t.token = l.token
       GROUP BY t.id),
-a AS (SELECT h.key, CAST(h.published AS DATE) AS published_date, coalesce(s.score, 0) AS score
+a AS (SELECT h.key, CAST(h.published AT TIME ZONE 'UTC' AS DATE) AS published_date, coalesce(s.score, 0) AS score
       FROM hot_articles h LEFT JOIN s ON h.id = s.id)
 SELECT key, published_date, count(*) AS articles,
        count(*) FILTER (WHERE score > 0) AS positive,

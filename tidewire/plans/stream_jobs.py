@@ -108,3 +108,21 @@ def streaming_hot_category_counts(spark: SparkSession, tables_dir: str, as_of=No
     """Hot articles per category kept by a checkpointed streaming query."""
     return aggregates.run_hot_category_counts(spark, table_path(tables_dir, MESSAGES),
                                               fs.work_root(spark), topic_as_of(spark, tables_dir, as_of))
+
+
+def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic read as a stream with the envelope schema, decoded, through a checkpointed file sink.
+
+    The file sink logs committed files beside its output, so a restarted
+    stream neither loses nor repeats a micro-batch.
+    """
+    from tidewire.operators import ingest
+    from tidewire.sources.messages import stream_messages
+
+    root = fs.work_root(spark)
+    query = (ingest.decode_envelope(stream_messages(spark, table_path(tables_dir, MESSAGES)))
+             .writeStream.format("parquet").option("path", f"{root}/messages")
+             .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
+    aggregates._drain(query)
+    return spark.read.schema("key string, value string, topic string, partition int, offset bigint, "
+                             "timestamp timestamp").parquet(f"{root}/messages")
