@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewire import schemas
-from tidewire.functions import cutoff, parse_iso_instant, parse_tags, url_uuid, utc_date
+from tidewire.functions import cutoff, parse_iso_instant, parse_tags, utc_date
 from tidewire.operators import enrich, ingest, keyed, routing
 
 UTC = dt.timezone.utc

@@ -13,7 +13,6 @@ from tidewire import schemas
 from tidewire.operators import maintenance
 from tidewire.plans import storage_jobs, stored_jobs
 from tidewire.plans.common import stored_as_of, table_path
-from tidewire.sinks import fs
 from tidewire.sinks.files import AVRO, ensure_table
 from tidewire.sinks.store import ArticleStore
 

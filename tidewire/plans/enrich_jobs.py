@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewire.operators import enrich, reports
 from tidewire.operators.keyed import upsert_latest

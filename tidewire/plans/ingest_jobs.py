@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire import schemas
-from tidewire.functions import cutoff
 from tidewire.operators import ingest, reports, routing
 from tidewire.operators.keyed import MESSAGE_ARRIVAL, latest_per_key
 from tidewire.plans.common import messages, topic_as_of

@@ -9,7 +9,6 @@ from tidewire import schemas
 from tidewire.functions import date_literal, day_bounds, previous_day, ts_literal
 from tidewire.operators import ingest, keyed, maintenance, reports, routing
 from tidewire.plans.common import history, hot, stored_as_of
-from tidewire.settings import Retention
 from tidewire.sinks import fs
 
 STORED_MESSAGE = ["kafka_partition", "kafka_offset"]
@@ -133,6 +132,3 @@ def backfill_daily_summaries(spark: SparkSession, tables_dir: str, first_day=Non
     summaries = maintenance.SummaryTable(spark, f"{fs.work_root(spark)}/daily_summary")
     return maintenance.backfill_daily_summaries(rows, summaries, first_day, last_day)
 
-
-def tier_retention() -> Retention:
-    return Retention()

@@ -5,9 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidewire import schemas
 from tidewire.operators import enrich, maintenance
 from tidewire.plans.common import HISTORY, HOT, MESSAGES, table_path, topic_as_of
 from tidewire.settings import DEFAULT, Settings

@@ -20,7 +20,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewire.functions import utc_date
 from tidewire.operators import enrich, ingest
 from tidewire.operators.routing import is_hot
-from tidewire.sinks import fs
 from tidewire.sinks.segments import SegmentLog
 from tidewire.sinks.store import batch_key
 from tidewire.sources.messages import stream_messages
