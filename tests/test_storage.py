@@ -152,3 +152,26 @@ def test_cold_and_archive_tiers_round_trip(spark):
     tiers = stored_jobs.assign_tier(spark, tables_dir).groupBy("tier").count().collect()
     counts = {r["tier"]: r["count"] for r in tiers}
     assert cold.count() == counts.get("cold", 0) and archive.count() == counts.get("archive", 0)
+
+
+def test_folding_the_hot_table_keeps_its_view(spark):
+    from tidewire.plans.stream_jobs import run_stream
+
+    run = run_stream(spark, data_dir("sf0.001"))
+    before = rows(maintenance.hot_view(run.tables.hot), schemas.HOT_COLUMNS)
+    maintenance.fold_hot(run.tables.hot)
+    assert run.tables.hot.read_batches().count() == 0
+    assert rows(maintenance.hot_view(run.tables.hot), schemas.HOT_COLUMNS) == before
+
+
+def test_bounded_redelivery_state_still_drops_prompt_copies(spark):
+    from tidewire.streaming.ingest_job import IngestTables, run_ingest
+    from tidewire.plans.common import topic_as_of
+
+    tables_dir = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = IngestTables.at(spark, root)
+    run_ingest(spark, table_path(tables_dir, "news_messages"), tables, f"{root}/ck",
+               as_of=topic_as_of(spark, tables_dir), redelivery_window="2 days")
+    stored = tables.analytics.read_batches()
+    assert stored.groupBy("kafka_partition", "kafka_offset").count().where("count > 1").count() == 0

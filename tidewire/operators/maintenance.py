@@ -114,6 +114,16 @@ def hot_view(store: ArticleStore) -> DataFrame:
     return latest_per_key(store.read(), "id", HOT_ARRIVAL).select(*schemas.HOT_COLUMNS)
 
 
+def fold_hot(store: ArticleStore) -> str:
+    """Fold the hot table's committed micro-batches into a new base, expiring nothing.
+
+    Reads then reduce one snapshot instead of a growing list of segments.
+    """
+    upto = store.last_batch_key() or store.snapshot()[1]
+    latest = latest_per_key(store.read(), "id", HOT_ARRIVAL)
+    return store.write_snapshot(latest, upto=upto, expected_rows=latest.count())
+
+
 def expire_hot(store: ArticleStore, as_of, days: int = 7) -> tuple[int, int, str]:
     """Reduce to the latest row per id, then drop rows published before ``as_of - days``.
 

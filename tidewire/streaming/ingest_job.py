@@ -168,16 +168,27 @@ def start_ingest(spark: SparkSession, source: str, tables: IngestTables, checkpo
                  as_of=None, settings: Settings = DEFAULT, fmt: str = "parquet",
                  options: dict | None = None, max_files_per_trigger: int | None = None,
                  processing_time: str | None = None, query_name: str | None = None,
-                 job: IngestJob | None = None) -> StreamingQuery:
+                 job: IngestJob | None = None,
+                 redelivery_window: str | None = None) -> StreamingQuery:
     """Start the ingest stream.  Without ``processing_time`` it drains what is available.
 
     ``checkpoint`` must be on shared storage; a restart with the same checkpoint
     resumes after the last committed micro-batch.
+
+    Repeated deliveries of a message are dropped using the checkpointed state
+    store.  By default every message key is remembered, which is exact; with
+    ``redelivery_window`` (for example ``"2 days"``) a key is forgotten once
+    the stream's event time has moved that far past the message, which bounds
+    the state but stores a copy delivered later than that twice.
     """
     tables.ensure()
     job = job or IngestJob(spark, tables, as_of, settings)
     messages = stream_messages(spark, source, fmt, options, max_files_per_trigger)
-    distinct = messages.dropDuplicates(["partition", "offset"])
+    if redelivery_window:
+        distinct = (messages.withWatermark("timestamp", redelivery_window)
+                    .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    else:
+        distinct = messages.dropDuplicates(["partition", "offset"])
     writer = (distinct.writeStream.queryName(query_name or f"ingest_{fs.token()}")
               .foreachBatch(job.process_batch).option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
