@@ -92,7 +92,7 @@ def test_metrics_count_the_appended_rows(spark, tables_dir, as_of, one_batch):
 
 
 class StopBetweenWrites(IngestJob):
-    """Fails batch ``at`` after its analytics write and before its hot write."""
+    """Fails batch ``at`` right after its analytics write, before the hot and metrics writes."""
 
     def __init__(self, *args, at: int, **kwargs):
         super().__init__(*args, **kwargs)
@@ -101,16 +101,17 @@ class StopBetweenWrites(IngestJob):
     def process_batch(self, batch, batch_id):
         if batch_id != self.at:
             return super().process_batch(batch, batch_id)
-        write = self.tables.hot.append_batch
+        append = self.tables.analytics.append_batch
 
-        def fail(df, bid):
+        def append_then_stop(df, bid):
+            append(df, bid)
             raise RuntimeError("stopped between writes")
 
-        self.tables.hot.append_batch = fail
+        self.tables.analytics.append_batch = append_then_stop
         try:
             super().process_batch(batch, batch_id)
         finally:
-            self.tables.hot.append_batch = write
+            self.tables.analytics.append_batch = append
 
 
 def test_restart_after_a_half_written_batch(spark, tables_dir, as_of, one_batch):
@@ -119,8 +120,9 @@ def test_restart_after_a_half_written_batch(spark, tables_dir, as_of, one_batch)
     job = StopBetweenWrites(spark, tables, as_of, at=1)
     with pytest.raises(StreamingQueryException):
         run_ingest(spark, source, tables, f"{root}/ck", as_of=as_of, job=job, max_files_per_trigger=1)
-    assert tables.analytics.has_batch(1) and not tables.hot.has_batch(1)
+    assert tables.analytics.has_batch(1) and not tables.metrics.has("000000000001")
     run_ingest(spark, source, tables, f"{root}/ck", as_of=as_of, max_files_per_trigger=1)
+    assert tables.metrics.has("000000000001")
     assert rows(tables.analytics.read_batches(), ROW) == rows(one_batch.analytics.read_batches(), ROW)
     assert rows(maintenance.hot_view(tables.hot), HOT) == rows(maintenance.hot_view(one_batch.hot), HOT)
 
