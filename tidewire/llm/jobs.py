@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.llm import mixing, quality, sharding, token_counts, token_files
+from tidewire.llm import mixing, quality, sharding, token_counts, token_files, toxicity
 from tidewire.llm.storage import table
 from tidewire.sinks.fs import work_root
 
@@ -35,6 +35,11 @@ def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.section_tokens(table(spark, tables_dir, "documents"), tokenizer_file())
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels outside the held-out fold."""
+    return toxicity.toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels outside the held-out fold."""
     return quality.quality_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
