@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.llm import mixing, quality, sharding, token_counts, token_files, toxicity
+from tidewire.llm import decontamination, mixing, quality, sharding, token_counts, token_files, toxicity
 from tidewire.llm.storage import table
 from tidewire.sinks.fs import work_root
 
@@ -25,6 +25,11 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 256) ->
     return sharding.place(table(spark, tables_dir, "documents"), names).select("doc_id", "source", "slot", "shard")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the place of each."""
+    return decontamination.leaked_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes of each document."""
     return mixing.mix(table(spark, tables_dir, "documents")).select("doc_id", "source", "size", "source_size", "target", "taken")
