@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewire.llm import decontamination, mixing, quality, sharding, token_counts, token_files, toxicity
+from tidewire.llm import decontamination, mixing, privacy, quality, sharding, token_counts, token_files, toxicity
 from tidewire.llm.storage import table
 from tidewire.sinks.fs import work_root
 
@@ -55,3 +56,12 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_root(spark)
     token_files.write_token_files(table(spark, tables_dir, "documents"), path, tokenizer_file())
     return token_files.token_index(token_files.read_token_files(spark, path))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with the words that give it away."""
+    found = privacy.protected_spans(table(spark, tables_dir, "documents"))
+    counts = [F.size(F.array_remove("base.kind", kind)) for kind in privacy.PATTERNS]
+    counts = [(F.size("base") - others).cast("long").alias(f"n_{kind}") for kind, others in zip(privacy.PATTERNS, counts, strict=True)]
+    return found.select("doc_id", *counts, F.sha2(privacy.listed(F.col("base")), 256).alias("base_sha256"),
+                        privacy.listed(F.col("spans")).alias("spans"))
