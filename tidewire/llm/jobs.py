@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import decontamination, mixing, privacy, quality, sharding, token_counts, token_files, toxicity
+from tidewire.llm import decontamination, jaccard, mixing, privacy, quality, sharding, token_counts, token_files, toxicity
 from tidewire.llm.storage import table
 from tidewire.sinks.fs import work_root
 
@@ -65,3 +65,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [(F.size("base") - others).cast("long").alias(f"n_{kind}") for kind, others in zip(privacy.PATTERNS, counts, strict=True)]
     return found.select("doc_id", *counts, F.sha2(privacy.listed(F.col("base")), 256).alias("base_sha256"),
                         privacy.listed(F.col("spans")).alias("spans"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with 85 % or more of their four-word shingles in common."""
+    return jaccard.similar_documents(table(spark, tables_dir, "documents"), 4, 85).select("doc_id", "n_shingles", "component_id")
