@@ -40,13 +40,13 @@ def _names(found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return mixed(sums[firsts[1:]] - sums[firsts[:-1]] + np.diff(firsts).astype(np.uint64)).view(np.int64)
 
 
-def shingle_sets(docs: DataFrame, size: int, drop_text: bool = False) -> DataFrame:
-    """docs with `n_shingles` and `set_name`, which equal sets share."""
+def shingle_sets(docs: DataFrame, size: int, drop_text: bool = False, names: str = "n_shingles long, set_name long") -> DataFrame:
+    """docs with the number of shingles, and a name that equal sets share."""
     def measure(texts: pa.Array) -> list:
         found, firsts = shingles(hash_words(texts), size)
         return [np.diff(firsts).astype(np.int64), _names(found, firsts)]
 
-    return with_text_columns(docs, "n_shingles long, set_name long", measure, drop_text=drop_text)
+    return with_text_columns(docs, names, measure, drop_text=drop_text)
 
 
 def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +221,7 @@ def similar_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, set_name and component_id for every document (doc_id, text).
+    """doc_id, n_shingles, set_name, component_id and `component`, its name, for every document (doc_id, text).
 
     Words are runs of other than white space, with A-Z in lower case; a text with fewer than `size` words is one
     shingle. Two documents link if 100 * intersection >= percent * union of their shingles. component_id is
@@ -233,6 +233,28 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                .join(similar.withColumnRenamed("node", "set_name"), "set_name", "left")
                .withColumn("component", F.coalesce("component", "set_name")))
     least = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = classes.join(least, "component").select("set_name", "component_id")
+    found = classes.join(least, "component").select("set_name", "component", "component_id")
     return (own.join(stored(found), "set_name", "left")
-            .select("doc_id", "n_shingles", "set_name", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", "set_name", F.when(F.col("n_shingles") > 0, F.col("component")).alias("component"),
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Documents, with all their columns, of which none is connected with another by similar pairs.
+
+    Of each group the document with the smallest doc_id stays, and of repeated rows one. Documents without words all stay.
+    Only the ids of what goes are joined with the texts.
+    """
+    found = stored(similar_documents(docs, size, percent).filter("component is not null").select("component", "doc_id", "set_name"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "set_name")
+    stays = found.groupBy("component").agg(F.min(rank).alias("stays"))
+    marked = stored(found.groupBy("component", "doc_id", "set_name").agg(F.count("*").alias("rows")).join(stays, "component")
+                    .select(F.col("doc_id").alias("_id"), F.col("set_name").alias("_name"), (rank != F.col("stays")).alias("_goes"), "rows")
+                    .filter("_goes or rows > 1"))
+    named = shingle_sets(docs, size, names="_shingles long, _set long")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_set") == F.col("_name")) & (F.col("_shingles") > 0)
+    kept = named.join(marked, same, "left_anti")
+    repeated = marked.filter("not _goes")
+    if not repeated.isEmpty():
+        kept = kept.union(named.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_set"]))
+    return kept.select(*docs.columns)

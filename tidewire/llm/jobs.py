@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import decontamination, jaccard, mixing, privacy, quality, sharding, token_counts, token_files, toxicity
+from tidewire.llm import decontamination, jaccard, mixing, neighbours, privacy, quality, sharding, token_counts, token_files, toxicity
 from tidewire.llm.storage import table
 from tidewire.sinks.fs import work_root
 
@@ -70,3 +70,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with 85 % or more of their four-word shingles in common."""
     return jaccard.similar_documents(table(spark, tables_dir, "documents"), 4, 85).select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more."""
+    return neighbours.near_duplicates(table(spark, tables_dir, "embeddings"))
