@@ -29,8 +29,10 @@ from tidewire.llm.words import hash_words, mixed, shingles, text_slices
 ORDERS = 2
 #: A shingle in this share of the documents comes last in every order.
 FREQUENT = 0.002
+#: The same among the sets that are left after the first order.
+FREQUENT_LEFT = 0.0005
 #: Shingles that one block of a comparison holds, about.
-BLOCK = 150_000
+BLOCK = 400_000
 _SLOTS = 1 << 20
 
 
@@ -125,11 +127,8 @@ def _distinct_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.
         yield found[np.repeat(keep, n)], np.append(0, np.cumsum(n[keep])), names[keep]
 
 
-def _candidates(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Broadcast]:
-    """(node, shingles) of every distinct set that shares enough of its first shingles with others to be similar to one.
-
-    The frequent shingles come along, for the other orders.
-    """
+def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, shingles) of every distinct set that shares enough of its first shingles with others to be similar to one."""
     sc = docs.sparkSession.sparkContext
     frequent = sc.broadcast(_frequent(docs, size))
 
@@ -156,10 +155,18 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Br
                 yield pa.RecordBatch.from_arrays([pa.array(names[keep]), lists], ["node", "shingles"])
 
     sets = docs.select("text").mapInArrow(gather, "node long, shingles array<long>")
-    return stored(sets.join(alive, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))), frequent
+    return stored(sets.join(alive, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")))
+
+
+def _frequent_left(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """As _frequent(), from exact counts: at most an average set's size divided by FREQUENT_LEFT."""
+    least = max(3, int(FREQUENT_LEFT * sets.count()))
+    rows = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
+    rows = rows.toArrow().sort_by("shingle")
+    return rows["shingle"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
 
 
-def _chained(sets: DataFrame, order: int, frequent, percent: int) -> DataFrame:
+def _chained(sets: DataFrame, order: int, frequent: Broadcast, percent: int) -> DataFrame:
     """(node, component) of sets that chains of shared prefix shingles connect under one order."""
     def emit(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
@@ -203,7 +210,8 @@ def _compare(percent: int):
 
 def similar_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of the names of all distinct sets that are similar to another one."""
-    sets, frequent = _candidates(docs, size, percent)
+    sets = _candidates(docs, size, percent)
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_left(sets))
     chained = sets.select("node", F.size("shingles").cast("long").alias("n"))
     for order in range(ORDERS):
         chained = chained.join(_chained(sets, order, frequent, percent).withColumnRenamed("component", f"chain{order}"), "node")
