@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ISO_INSTANT = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?"
-    r"(?: ?(Z|[+-]\d{2}:?\d{2}))?$"
+    r"(?: ?(Z|[+-]\d{2}:?\d{2}))?\z"
 )
 MICROS_PER_DAY = 86_400_000_000
 UTC = dt.timezone.utc
@@ -52,9 +52,12 @@ def utc_date(c: Column) -> Column:
 
 
 def format_iso_micros(c: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss.ffffffZ`` in UTC."""
-    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()),
-                         "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    """``yyyy-MM-ddTHH:mm:ss.ffffffZ`` in UTC, from the day and the microseconds since its start."""
+    micros = F.pmod(F.unix_micros(c), F.lit(MICROS_PER_DAY))
+    seconds = F.floor(micros / 1_000_000)
+    return F.when(c.isNotNull(), F.format_string(
+        "%sT%02d:%02d:%02d.%06dZ", utc_date(c).cast("string"), F.floor(seconds / 3600),
+        F.floor(seconds / 60) % 60, seconds % 60, micros % 1_000_000))
 
 
 def as_timestamp(value) -> dt.datetime:
@@ -68,11 +71,8 @@ def as_timestamp(value) -> dt.datetime:
 
 
 def as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return as_timestamp(value).date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value)[:10])
+    """The UTC day of an ISO string, a date or a datetime."""
+    return as_timestamp(value).date()
 
 
 def cutoff(as_of, days: int) -> dt.datetime:

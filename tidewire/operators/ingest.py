@@ -163,7 +163,7 @@ def normalize_category(c: Column) -> Column:
 
 def url_host(url: Column) -> Column:
     """The host of a url as written: no scheme, user info, port, path, query or fragment."""
-    return F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?(?:[^@/?#]*@)?([^:/?#]*)", 1)
+    return F.regexp_extract(url, r"^(?:(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//)?(?:[^@/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)", 1)
 
 
 def legacy_projection(articles: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire import schemas
@@ -67,7 +67,7 @@ def compact_table(store: ArticleStore, target_rows_per_file: int = 2_000_000,
     """
     upto = store.last_batch_key() or store.snapshot()[1]
     files_before = _store_files(store)
-    current = store.read()
+    current = store.read(upto or "")
     rows = current.count()
     path = store.write_snapshot(current, upto=upto, expected_rows=rows,
                                 files=write_tasks(store.spark, rows, target_rows_per_file),
@@ -79,8 +79,8 @@ def compact_table(store: ArticleStore, target_rows_per_file: int = 2_000_000,
 
 
 def expire_analytics(store: ArticleStore, as_of, archive_path: str,
-                     retention_days: int = 365) -> RewriteReport:
-    """Keep rows published within ``retention_days``; archive the rest first.
+                     retention_days: int = 365, archive_too: Column | None = None) -> RewriteReport:
+    """Keep rows published within ``retention_days``; archive the rest first, and rows under ``archive_too``.
 
     The expired rows are written to the archive (snappy Avro) and counted back
     before the new snapshot, without them, is committed.  Day partitions that
@@ -89,8 +89,11 @@ def expire_analytics(store: ArticleStore, as_of, archive_path: str,
     """
     limit = ts_literal(cutoff(as_of, retention_days))
     upto = store.last_batch_key() or store.snapshot()[1]
-    current = store.read()
-    expired = current.where(F.col("published") < limit)
+    current = store.read(upto or "")
+    expired = F.col("published") < limit
+    # The day is the table's partition, so only old folders are read for the archive.
+    old_day = F.col("published_date").isNull() | (F.col("published_date") <= date_literal(cutoff(as_of, retention_days)))
+    expired = current.where(expired & old_day if archive_too is None else expired | archive_too)
     kept = current.where(~(F.col("published") < limit) | F.col("published").isNull())
     n_expired = expired.count()
     write_tier(expired, archive_path, fmt="avro")
@@ -101,9 +104,8 @@ def expire_analytics(store: ArticleStore, as_of, archive_path: str,
     path = store.write_snapshot(kept, upto=upto, expected_rows=n_kept,
                                 files=write_tasks(store.spark, n_kept),
                                 sort_by=("kafka_partition", "kafka_offset"))
-    log.info("analytics table %s: kept %d rows, archived and removed %d", store.root, n_kept,
-             n_expired)
-    return RewriteReport(n_kept + n_expired, n_kept, 0, fs.count_data_files(store.spark, path), path)
+    log.info("analytics table %s: kept %d rows, archived %d", store.root, n_kept, n_expired)
+    return RewriteReport(current.count(), n_kept, 0, fs.count_data_files(store.spark, path), path)
 
 
 def hot_view(store: ArticleStore) -> DataFrame:
@@ -120,7 +122,7 @@ def fold_hot(store: ArticleStore) -> str:
     Reads then reduce one snapshot instead of a growing list of segments.
     """
     upto = store.last_batch_key() or store.snapshot()[1]
-    latest = latest_per_key(store.read(), "id", HOT_ARRIVAL)
+    latest = latest_per_key(store.read(upto or ""), "id", HOT_ARRIVAL)
     return store.write_snapshot(latest, upto=upto, expected_rows=latest.count())
 
 
@@ -131,7 +133,7 @@ def expire_hot(store: ArticleStore, as_of, days: int = 7) -> tuple[int, int, str
     newer row expires.  Returns (kept, removed, snapshot folder).
     """
     upto = store.last_batch_key() or store.snapshot()[1]
-    latest = latest_per_key(store.read(), "id", HOT_ARRIVAL)
+    latest = latest_per_key(store.read(upto or ""), "id", HOT_ARRIVAL)
     limit = ts_literal(cutoff(as_of, days))
     counts = latest.agg(F.count(F.lit(1)).alias("n"),
                         F.count_if(F.col("published") >= limit).alias("kept")).first()
@@ -152,7 +154,8 @@ def tier_lifecycle(store: ArticleStore, as_of, cold_path: str, archive_path: str
     tiered = current.withColumn("tier", tier(F.col("published"), as_of, retention))
     before = tiered.groupBy("tier").agg(F.count(F.lit(1)).alias("rows")).collect()
     write_tier(tiered.where(F.col("tier") == "cold").drop("tier"), cold_path, fmt="parquet")
-    expire_analytics(store, as_of, archive_path, retention.analytics_days)
+    expire_analytics(store, as_of, archive_path, retention.analytics_days,
+                     archive_too=tier(F.col("published"), as_of, retention) == "archive")
     after = {r["tier"]: r["rows"] for r in store.read()
              .withColumn("tier", tier(F.col("published"), as_of, retention))
              .groupBy("tier").agg(F.count(F.lit(1)).alias("rows")).collect()}

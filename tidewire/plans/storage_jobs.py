@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tidewire import schemas
 from tidewire.functions import utc_date
@@ -75,7 +76,7 @@ def legacy_analytics_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     legacy = ingest.legacy_projection(rows).withColumn("published_date", utc_date(F.col("published_at")))
     path = f"{fs.work_root(spark)}/legacy"
     write_partitioned(legacy, path, ("published_date", "category"), "zstd")
-    schema = schemas.LEGACY.add("published_date", "date")
+    schema = StructType([*schemas.LEGACY, StructField("published_date", DateType())])
     return spark.read.schema(schema).parquet(path).select(*LEGACY_LAYOUT)
 
 

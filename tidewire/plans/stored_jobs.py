@@ -75,13 +75,14 @@ def replay_safe_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_between(spark: SparkSession, tables_dir: str, start=None, end=None,
                       as_of=None) -> DataFrame:
-    """Stored rows with start <= published <= end; by default the UTC day before as_of.
+    """Stored rows with start <= published <= end; a bound not given is that of the UTC day before as_of.
 
     The matching published_date values are added as a predicate so a table
     partitioned by day is pruned to those days.
     """
     if start is None or end is None:
-        start, end = day_bounds(previous_day(stored_as_of(spark, tables_dir, as_of)))
+        first, last = day_bounds(previous_day(stored_as_of(spark, tables_dir, as_of)))
+        start, end = (first if start is None else start), (last if end is None else end)
     rows = history(spark, tables_dir)
     return rows.where(
         F.col("published_date").between(date_literal(start), date_literal(end))

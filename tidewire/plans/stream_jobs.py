@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.operators import enrich, maintenance
 from tidewire.plans.common import HISTORY, HOT, MESSAGES, table_path, topic_as_of
-from tidewire.settings import DEFAULT, Settings
+from tidewire.settings import DEFAULT, Retention, Settings
 from tidewire.sinks import fs
 from tidewire.streaming import aggregates
 from tidewire.streaming.ingest_job import IngestJob, IngestTables, read_metrics, run_ingest
@@ -54,14 +54,18 @@ def enriched_stream_features(spark: SparkSession, tables_dir: str, as_of=None) -
     return run.tables.features.read(FEATURES)
 
 
-def ingest_news_stream(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def _keeping(hot_days: int) -> Settings:
+    return Settings(retention=Retention(hot_days=hot_days))
+
+
+def ingest_news_stream(spark: SparkSession, tables_dir: str, as_of=None, hot_days: int = 7) -> DataFrame:
     """The analytics rows the ingest stream appended: one per distinct valid message."""
-    return run_stream(spark, tables_dir, as_of).tables.analytics.read_batches()
+    return run_stream(spark, tables_dir, as_of, _keeping(hot_days)).tables.analytics.read_batches()
 
 
-def hot_table_after_stream(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def hot_table_after_stream(spark: SparkSession, tables_dir: str, as_of=None, hot_days: int = 7) -> DataFrame:
     """The keyed hot table after the stream merged its hot articles into the stored one."""
-    return maintenance.hot_view(run_stream(spark, tables_dir, as_of).tables.hot)
+    return maintenance.hot_view(run_stream(spark, tables_dir, as_of, _keeping(hot_days)).tables.hot)
 
 
 def analytics_table_after_stream(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -82,7 +86,7 @@ def batch_storage_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> D
 
 def hot_table_refresh(spark: SparkSession, tables_dir: str, as_of=None, hot_days: int = 7) -> DataFrame:
     """Merge the stream's hot articles into the hot table, then expire old rows."""
-    run = run_stream(spark, tables_dir, as_of)
+    run = run_stream(spark, tables_dir, as_of, _keeping(hot_days))
     maintenance.expire_hot(run.tables.hot, run.as_of, hot_days)
     return maintenance.hot_view(run.tables.hot)
 

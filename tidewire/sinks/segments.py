@@ -70,15 +70,17 @@ class SegmentLog:
             raise RuntimeError(f"segment {name} was committed twice")
         return True
 
-    def paths(self, after: str | None = None) -> list[str]:
+    def paths(self, after: str | None = None, upto: str | None = None) -> list[str]:
+        """Folders of committed segments with after < key <= upto, where given."""
         segs = sorted(self.committed().values(), key=lambda s: s.key)
-        return [s.path for s in segs if after is None or s.key > after]
+        return [s.path for s in segs if (after is None or s.key > after) and (upto is None or s.key <= upto)]
 
     def keys(self) -> list[str]:
         return sorted(self.committed())
 
-    def read(self, schema: StructType, after: str | None = None, fmt: str = "parquet") -> DataFrame:
-        paths = self.paths(after)
+    def read(self, schema: StructType, after: str | None = None, fmt: str = "parquet",
+             upto: str | None = None) -> DataFrame:
+        paths = self.paths(after, upto)
         if not paths:
             return self.spark.createDataFrame([], schema)
         names = schema.fieldNames() if isinstance(schema, StructType) else None

@@ -139,13 +139,14 @@ class ArticleStore:
             return self.spark.read.schema(self.schema).parquet(self.initial).select(*self.schema.fieldNames())
         return self.spark.createDataFrame([], self.schema)
 
-    def read_batches(self) -> DataFrame:
-        """Rows of the committed micro-batches that are newer than the base."""
-        _, upto = self.snapshot()
-        return self._from_physical(self.batches.read(self.physical_schema, after=upto))
-
-    def read(self) -> DataFrame:
-        return self.read_base().unionByName(self.read_batches())
+    def read_batches(self, upto: str | None = None) -> DataFrame:
+        """Rows of the committed micro-batches that are newer than the base, up to `upto` if given."""
+        _, after = self.snapshot()
+        return self._from_physical(self.batches.read(self.physical_schema, after=after, upto=upto))
+
+    def read(self, upto: str | None = None) -> DataFrame:
+        """All rows; a rewrite gives `upto`, so that batches committed meanwhile stay out of it."""
+        return self.read_base().unionByName(self.read_batches(upto))
 
     def last_batch_key(self) -> str | None:
         keys = self.batches.keys()
