@@ -131,7 +131,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, np.uint64), np.zeros(n_texts + 1, np.int64)
     rolled = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         rolled[:n - k] += words.hashes[k:] * np.uint64(pow(_BASE, k + 1, 1 << 64))
     text = words.text_of()
     whole = np.arange(n) + size <= words.firsts[1:][text]
