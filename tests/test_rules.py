@@ -256,12 +256,9 @@ def test_text_features_on_made_up_prose(spark):
     scores = {r["id"]: r["readability_score"] for r in enrich.readability_score(hot).collect()}
     assert scores["b"] is None and scores["a"] is not None
     lexicon = spark.createDataFrame([("happy", 2), ("end", -1), ("cafe", 5)], schemas.SENTIMENT_LEXICON)
-    for limit in (100, 1):  # shipped as a map, then joined through a shuffle
-        s = {r["id"]: (r["score"], r["sentiment"])
-             for r in enrich.score_sentiment(hot, lexicon, max_lookup_rows=limit).collect()}
-        assert s == {"a": (1, "positive"), "b": (0, "neutral"), "c": (0, "neutral")}
+    s = {r["id"]: (r["score"], r["sentiment"]) for r in enrich.score_sentiment(hot, lexicon).collect()}
+    assert s == {"a": (1, "positive"), "b": (0, "neutral"), "c": (0, "neutral")}
     topics = spark.createDataFrame([("happy", "mood"), ("happy", "mood"), ("end", "mood"),
                                     ("end", "time"), ("york", "place")], schemas.TOPIC_DICTIONARY)
-    for limit in (100, 1):
-        t = {r["id"]: r["topics"] for r in enrich.assign_topics(hot, topics, 2, max_lookup_rows=limit).collect()}
-        assert t == {"a": ["mood"], "b": [], "c": []}
+    t = {r["id"]: r["topics"] for r in enrich.assign_topics(hot, topics, 2).collect()}
+    assert t == {"a": ["mood"], "b": [], "c": []}

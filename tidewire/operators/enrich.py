@@ -4,15 +4,15 @@ The text is title, a newline, then description.  Tokens are the maximal runs
 of Unicode letters in the lower-cased text, with no Unicode normalisation.
 
 Per-row features are projections.  The sentiment lexicon and the topic
-dictionary are shipped to tasks as a map when they are small (their row count
-is checked first); larger lookups are joined through a shuffle instead.
-Keywords need document frequencies over the whole table, which is one
-aggregation by token and one join on token.
+dictionary are joined on the token, so a token costs the same however large
+they grow, and Spark broadcasts them while their size allows it.  Keywords need
+document frequencies over the whole table, which is one aggregation by token
+and one join on token.  Every join back to the articles is on ``key``, which
+must identify a row.
 """
 
 from __future__ import annotations
 
-import json
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,81 +60,34 @@ def readability_score(articles: DataFrame) -> DataFrame:
 
 # -- lookups ------------------------------------------------------------------
 
-def small_enough(lookup: DataFrame, max_rows: int) -> bool:
-    """True when the lookup has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
-def _map_literal(pairs: list[tuple], value_type: str) -> Column:
-    doc = json.dumps({k: v for k, v in pairs}, ensure_ascii=False)
-    return F.from_json(F.lit(doc), f"map<string,{value_type}>")
-
-
-def lexicon_map(lexicon: DataFrame) -> Column:
-    rows = lexicon.where(F.col("token").isNotNull()).select("token", "weight").collect()
-    return _map_literal([(r.token, int(r.weight)) for r in rows], "int")
-
-
-def dictionary_map(dictionary: DataFrame) -> Column:
-    grouped = (dictionary.where(F.col("token").isNotNull() & F.col("topic").isNotNull())
-               .groupBy("token").agg(F.array_sort(F.collect_set("topic")).alias("topics"))
-               .collect())
-    return _map_literal([(r.token, list(r.topics)) for r in grouped], "array<string>")
-
-
 def _label(score: Column) -> Column:
     return (F.when(score > 0, F.lit("positive")).when(score < 0, F.lit("negative"))
             .otherwise(F.lit("neutral")))
 
 
-def lexicon_score(tokens: Column, weights: Column) -> Column:
-    """Sum of the weights of every token occurrence found in the lexicon map."""
-    return F.aggregate(tokens, F.lit(0).cast("bigint"),
-                       lambda acc, t: acc + F.coalesce(weights[t], F.lit(0)).cast("bigint"))
-
-
-def topic_list(tokens: Column, lookup: Column, min_hits: int = 1) -> Column:
-    """Sorted topics with at least ``min_hits`` token occurrences mapped to them."""
-    hits = F.flatten(F.transform(tokens, lambda t: F.coalesce(lookup[t], empty_list())))
-    if min_hits <= 1:
-        return F.array_sort(F.array_distinct(hits))
-    return F.array_sort(F.filter(F.array_distinct(hits),
-                                 lambda x: F.size(F.filter(hits, lambda y: y == x)) >= min_hits))
-
-
 def _token_rows(df: DataFrame, key: Sequence[str], tokens: str = "_tokens") -> DataFrame:
     return df.select(*key, F.explode(tokens).alias("token"))
 
 
-def score_sentiment(articles: DataFrame, lexicon: DataFrame, key: Sequence[str] = ("id",),
-                    max_lookup_rows: int = DEFAULT.max_lookup_rows) -> DataFrame:
+def score_sentiment(articles: DataFrame, lexicon: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """Per row: ``score``, the summed lexicon weights of its tokens, and ``sentiment``."""
     key = list(key)
-    tokens = with_tokens(articles)
-    if small_enough(lexicon, max_lookup_rows):
-        score = lexicon_score(F.col("_tokens"), lexicon_map(lexicon))
-        return tokens.select(*key, score.alias("score"), _label(score).alias("sentiment"))
-    hits = (_token_rows(tokens, key).join(lexicon.select("token", "weight"), "token")
+    hits = (_token_rows(with_tokens(articles), key).join(lexicon.select("token", "weight"), "token")
             .groupBy(*key).agg(F.sum("weight").cast("bigint").alias("_s")))
-    scored = tokens.select(*key).join(hits, key, "left").withColumn(
+    scored = articles.select(*key).join(hits, key, "left").withColumn(
         "score", F.coalesce("_s", F.lit(0)).cast("bigint"))
     return scored.select(*key, "score", _label(F.col("score")).alias("sentiment"))
 
 
 def assign_topics(articles: DataFrame, dictionary: DataFrame, min_hits: int = 1,
-                  key: Sequence[str] = ("id",),
-                  max_lookup_rows: int = DEFAULT.max_lookup_rows) -> DataFrame:
+                  key: Sequence[str] = ("id",)) -> DataFrame:
     """Per row: the sorted topics hit by at least ``min_hits`` token occurrences."""
     key = list(key)
-    tokens = with_tokens(articles)
-    if small_enough(dictionary, max_lookup_rows):
-        topics = topic_list(F.col("_tokens"), dictionary_map(dictionary), min_hits)
-        return tokens.select(*key, topics.alias("topics"))
     pairs = dictionary.select("token", "topic").dropDuplicates()
-    counted = (_token_rows(tokens, key).join(pairs, "token")
+    counted = (_token_rows(with_tokens(articles), key).join(pairs, "token")
                .groupBy(*key, "topic").count().where(F.col("count") >= min_hits)
                .groupBy(*key).agg(F.array_sort(F.collect_list("topic")).alias("_t")))
-    out = tokens.select(*key).join(counted, key, "left")
+    out = articles.select(*key).join(counted, key, "left")
     return out.select(*key, F.coalesce("_t", empty_list()).alias("topics"))
 
 
@@ -205,102 +158,55 @@ def document_frequency_table(latest_articles: DataFrame, min_letters: int = 3) -
 
 def enrich_articles(articles: DataFrame, lexicon: DataFrame, dictionary: DataFrame,
                     switches: Enrichment = DEFAULT.enrichment, key: Sequence[str] = ("id",),
-                    max_lookup_rows: int = DEFAULT.max_lookup_rows,
-                    document_frequency: tuple[DataFrame, int] | None = None) -> DataFrame:
-    """The key plus every feature; a switched-off feature gives its default ([] or null).
-
-    Entities, readability, and (with small lookups) sentiment and topics are
-    one projection; only keywords need a shuffle, joined back on the key.
-    With ``document_frequency`` (a fixed (token, df) table and its document
-    count) keywords are scored against it instead of against ``articles``.
+                    document_frequency: tuple[DataFrame, int] | None = None,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """The key, the columns ``keep`` and every feature; one switched off gives [] or null.
+
+    Entities and readability are one projection; sentiment, topics and keywords
+    are joined back on the key.  With ``document_frequency`` (a fixed (token, df)
+    table and its document count) keywords are scored against it instead of
+    against ``articles``.
     """
-    key = list(key)
-    on = switches.enabled
-    base = with_tokens(articles.select(*key, "title", "description"))
+    key, on = list(key), switches.enabled
+    base = articles.select(*key, *keep, "title", "description")
     text = article_text()
-    cols = [*key,
-            (entities(text) if on and switches.entities else empty_list()).alias("entities"),
-            (readability(text) if on else F.lit(None).cast("double")).alias("readability_score")]
-    joins: list[DataFrame] = []
+    out = base.select(
+        *key, *keep,
+        (entities(text) if on and switches.entities else empty_list()).alias("entities"),
+        (readability(text) if on else F.lit(None).cast("double")).alias("readability_score"))
     if on and switches.sentiment:
-        if small_enough(lexicon, max_lookup_rows):
-            cols.append(_label(lexicon_score(F.col("_tokens"), lexicon_map(lexicon))).alias("sentiment"))
-        else:
-            joins.append(score_sentiment(base, lexicon, key, max_lookup_rows).select(*key, "sentiment"))
+        out = out.join(score_sentiment(base, lexicon, key).drop("score"), key, "left")
     else:
-        cols.append(F.lit(None).cast("string").alias("sentiment"))
+        out = out.withColumn("sentiment", F.lit(None).cast("string"))
     if on and switches.topics:
-        if small_enough(dictionary, max_lookup_rows):
-            cols.append(topic_list(F.col("_tokens"), dictionary_map(dictionary),
-                                   switches.min_topic_hits).alias("topics"))
-        else:
-            joins.append(assign_topics(base, dictionary, switches.min_topic_hits, key, max_lookup_rows))
+        out = out.join(assign_topics(base, dictionary, switches.min_topic_hits, key), key, "left")
     else:
-        cols.append(empty_list().alias("topics"))
-    out = base.select(*cols)
-    for extra in joins:
-        out = out.join(extra, key, "left")
-    if on and switches.keywords and document_frequency is not None:
-        table, n_docs = document_frequency
-        out = out.join(keywords_against(base, table, n_docs, key, switches.keyword_count,
-                                        switches.keyword_min_letters), key, "left")
-    elif on and switches.keywords:
-        out = out.join(extract_keywords(base, key, switches.keyword_count,
-                                        switches.keyword_min_letters), key, "left")
+        out = out.withColumn("topics", empty_list())
+    if on and switches.keywords:
+        count, letters = switches.keyword_count, switches.keyword_min_letters
+        words = (extract_keywords(base, key, count, letters) if document_frequency is None else
+                 keywords_against(base, *document_frequency, key, count, letters))
+        out = out.join(words, key, "left")
     else:
         out = out.withColumn("keywords", empty_list())
-    return out.select(*key, "entities", "sentiment", "topics", "keywords", "readability_score")
+    return out.select(*key, *keep, "entities", "sentiment", "topics", "keywords", "readability_score")
 
 
 class StreamEnrichment:
     """Enrichment of micro-batches against lookups fixed when the stream starts.
 
-    The lexicon and dictionary maps and the document count are prepared once,
-    so every batch is scored the same way whatever its boundaries.
+    The lookups' files and the document count are settled once, so every batch
+    is scored the same way whatever its boundaries.
     """
 
     def __init__(self, lexicon: DataFrame, dictionary: DataFrame, document_frequency: DataFrame,
-                 switches: Enrichment = DEFAULT.enrichment,
-                 max_lookup_rows: int = DEFAULT.max_lookup_rows):
+                 switches: Enrichment = DEFAULT.enrichment):
         self.switches = switches
         self.lexicon, self.dictionary = lexicon, dictionary
-        self.max_lookup_rows = max_lookup_rows
-        self.weights = lexicon_map(lexicon) if small_enough(lexicon, max_lookup_rows) else None
-        self.topics = dictionary_map(dictionary) if small_enough(dictionary, max_lookup_rows) else None
         first = document_frequency.select("n_docs").limit(1).collect()
-        self.table = document_frequency.select("token", "df")
-        self.n_docs = int(first[0]["n_docs"]) if first else 0
+        self.document_frequency = (document_frequency.select("token", "df"),
+                                   int(first[0]["n_docs"]) if first else 0)
 
     def __call__(self, rows: DataFrame, key: Sequence[str] = ("partition", "offset")) -> DataFrame:
-        key = list(key)
-        s, on = self.switches, self.switches.enabled
-        base = with_tokens(rows.select(*key, "id", "title", "description"))
-        text = article_text()
-        cols = [*key, "id",
-                (entities(text) if on and s.entities else empty_list()).alias("entities"),
-                (readability(text) if on else F.lit(None).cast("double")).alias("readability_score")]
-        joins = []
-        if on and s.sentiment and self.weights is not None:
-            cols.append(_label(lexicon_score(F.col("_tokens"), self.weights)).alias("sentiment"))
-        elif on and s.sentiment:
-            joins.append(score_sentiment(base, self.lexicon, key, self.max_lookup_rows)
-                         .select(*key, "sentiment"))
-        else:
-            cols.append(F.lit(None).cast("string").alias("sentiment"))
-        if on and s.topics and self.topics is not None:
-            cols.append(topic_list(F.col("_tokens"), self.topics, s.min_topic_hits).alias("topics"))
-        elif on and s.topics:
-            joins.append(assign_topics(base, self.dictionary, s.min_topic_hits, key,
-                                       self.max_lookup_rows))
-        else:
-            cols.append(empty_list().alias("topics"))
-        out = base.select(*cols)
-        for extra in joins:
-            out = out.join(extra, key, "left")
-        if on and s.keywords:
-            out = out.join(keywords_against(base, self.table, self.n_docs, key, s.keyword_count,
-                                            s.keyword_min_letters), key, "left")
-        else:
-            out = out.withColumn("keywords", empty_list())
-        return out.select(*key, "id", "entities", "sentiment", "topics", "keywords",
-                          "readability_score")
+        return enrich_articles(rows, self.lexicon, self.dictionary, self.switches, key,
+                               self.document_frequency, keep=["id"])

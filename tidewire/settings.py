@@ -35,9 +35,6 @@ class Settings:
     enrichment: Enrichment = field(default_factory=Enrichment)
     check_uuid: bool = True
     validate: bool = True
-    # Lookup tables up to this many rows are shipped to tasks as a map literal
-    # instead of being joined through a shuffle.
-    max_lookup_rows: int = 50_000
 
 
 DEFAULT = Settings()

@@ -44,7 +44,7 @@ class ResultTable:
         if self.log.has(key):
             return
         merged = merge(self.latest(before=key).unionByName(deltas, allowMissingColumns=True), keys)
-        self.log.write(merged.coalesce(1), key)
+        self.log.write(merged, key)
 
 
 def _drain(query) -> None:
@@ -103,11 +103,11 @@ def run_hot_category_counts(spark: SparkSession, source: str, root: str, as_of,
     result = ResultTable(spark, f"{root}/hot_category_counts", CATEGORY_COUNTS)
 
     def fold(changes: DataFrame, batch_id: int) -> None:
-        deltas = (changes.select(F.col("new_category").alias("category"),
-                                 F.lit(1).cast("bigint").alias("articles"))
-                  .unionByName(changes.where("had_old").select(
-                      F.col("old_category").alias("category"),
-                      F.lit(-1).cast("bigint").alias("articles"))))
+        # Both sides of a move come from one row, so that the stateful step runs once a batch.
+        moves = F.array(F.struct(F.col("new_category").alias("category"), F.lit(1).cast("bigint").alias("articles")),
+                        F.when(F.col("had_old"), F.struct(F.col("old_category").alias("category"),
+                                                          F.lit(-1).cast("bigint").alias("articles"))))
+        deltas = changes.select(F.explode(F.array_compact(moves)).alias("m")).select("m.*")
         result.fold(deltas, batch_id, ["category"], _merge_counts)
 
     query = (hot_category_changes(stream_messages(spark, source), as_of, hot_days)
