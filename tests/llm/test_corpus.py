@@ -157,6 +157,17 @@ def test_near_vectors_equal_brute_force(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == want
 
 
+def test_links_between_dense_groups_of_vectors(spark):
+    rng = np.random.default_rng(3)
+    first, second = np.eye(32)[0], 0.93 * np.eye(32)[0] + np.sqrt(1 - 0.93 ** 2) * np.eye(32)[1]
+    x = np.concatenate([c + 0.01 * rng.standard_normal((30, 32)) for c in (first, second)])
+    found = neighbours.near_duplicates(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).collect()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    assert near[:30, 30:].mean() > 0.9
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(k, int(near[k].sum()) - 1, 0) for k in range(60)]
+
+
 def test_personal_data_and_replacement(spark):
     # Made-up addresses and numbers.
     text = "Ünï a.b@c.example.com, 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111 call +1 (555) 010-9999."

@@ -1,13 +1,13 @@
 """Near-duplicate vectors through a neighbour graph that improves itself.
 
-Every vector starts with its nearest vectors among small random groups (by the signs of
-random projections). Then neighbours of neighbours are compared, again and again: those
-of a vector are likely to be near each other too. An audit compares some vectors with all
-others after each round, and rounds go on until it finds the links complete.
-
-A list of neighbours that holds near-duplicates only may miss more of them. Such a
-list grows to everything that links reach, which is then compared exactly. Equal
-vectors count as one until the end.
+In each round every vector meets its nearest vectors among new small random groups (by the
+signs of random projections). Then neighbours of neighbours are compared: those of a vector
+are likely to be near each other too. An audit compares some vectors with all others after
+each round, and rounds go on until it finds the links complete.
+
+What links reach is one component. A vector keeps its nearest neighbours in other components
+besides those in its own, so a dense group never crowds out the links that lead away from it.
+In the end each component is compared exactly. Equal vectors count as one until then.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ NEIGHBOURS = 8
 GROUPINGS, GROUP = 6, 128
 #: Most vectors that one task compares with each other.
 BLOCK = 512
-AUDITED, RECALL, ROUNDS = 200, 0.995, 8
-_EDGES = "node long, other long, cosine double"
+AUDITED, RECALL = 200, 0.995
+_EDGES = "node long, other long, cosine double, inside boolean"
 
 
 def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -38,15 +38,19 @@ def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _nearest(rows: pa.Table) -> pa.Table:
-    """Each node's nearest ones among some rows (node, embedding)."""
-    node, x = rows["node"].to_numpy(), _units(rows["embedding"])
-    cosine = x @ x.T
+    """Each node's nearest ones among some rows (node, component, embedding), inside its component and outside."""
+    node, component, x = rows["node"].to_numpy(), rows["component"].to_numpy(), _units(rows["embedding"])
+    cosine, same = x @ x.T, component[:, None] == component
     cosine[node[:, None] == node] = -2
-    k = min(NEIGHBOURS, len(node) - 1)
-    at = np.argpartition(-cosine, k - 1, 1)[:, :k] if k else np.zeros((len(node), 0), int)
-    near = np.take_along_axis(cosine, at, 1)
-    own = near > -2
-    return pa.table({"node": np.repeat(node, own.sum(1)), "other": node[at][own], "cosine": near[own]})
+    k, found = min(NEIGHBOURS, len(node) - 1), []
+    for inside in (False, True):
+        among = np.where(same == inside, cosine, -2)
+        at = np.argpartition(-among, k - 1, 1)[:, :k] if k else np.zeros((len(node), 0), int)
+        near = np.take_along_axis(among, at, 1)
+        own = near > -2
+        found.append(pa.table({"node": np.repeat(node, own.sum(1)), "other": node[at][own], "cosine": near[own],
+                               "inside": np.full(own.sum(), inside)}))
+    return pa.concat_tables(found)
 
 
 def _compared(members: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -57,27 +61,30 @@ def _compared(members: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _best(edges: DataFrame) -> DataFrame:
-    """The nearest neighbours of each node, once each."""
-    order = Window.partitionBy("node").orderBy(F.col("cosine").desc(), "other")
-    edges = edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
+    """The nearest neighbours of each node inside its component and outside, once each."""
+    order = Window.partitionBy("node", "inside").orderBy(F.col("cosine").desc(), "other")
+    edges = edges.groupBy("node", "other", "inside").agg(F.max("cosine").alias("cosine")).select("node", "other", "cosine", "inside")
     return stored(edges.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= NEIGHBOURS).drop("_rank"))
 
 
-def _first_graph(vectors: DataFrame, count: int) -> DataFrame:
+def _random_groups(vectors: DataFrame, count: int, turn: int) -> DataFrame:
+    """(group, node): GROUPINGS groups for each node, others in each turn."""
     bits = max(0, int(np.ceil(np.log2(max(count, 1) / GROUP))))
 
     def groups(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
-            if not len(batch):
-                continue
-            x = _units(batch.column(1))
-            planes = np.random.default_rng(x.shape[1]).standard_normal((GROUPINGS, x.shape[1], bits))
-            for k in range(GROUPINGS):
-                group = ((x @ planes[k] > 0) @ (1 << np.arange(bits))).astype(np.int64) * GROUPINGS + k
-                yield pa.RecordBatch.from_arrays([pa.array(group), batch.column(0)], ["group", "node"])
+            sizes = np.asarray(batch.column(1).value_lengths())
+            for size in np.unique(sizes):
+                own = batch.filter(pa.array(sizes == size))
+                x = _units(own.column(1))
+                planes = np.random.default_rng([size, turn]).standard_normal((GROUPINGS, size, bits))
+                for k in range(GROUPINGS):
+                    group = ((x @ planes[k] > 0) @ (1 << np.arange(bits))).astype(np.int64) * GROUPINGS + k
+                    yield pa.RecordBatch.from_arrays([pa.array(group), own.column(0), pa.array(np.full(len(own), size, np.int64))],
+                                                     ["group", "node", "size"])
 
-    own = vectors.select("node", "embedding").mapInArrow(groups, "group long, node long")
-    return _best(_compared(own.join(vectors.select("node", "size"), "node").select(F.xxhash64("group", "size").alias("group"), "node"), vectors))
+    own = vectors.select("node", "embedding").mapInArrow(groups, "group long, node long, size long")
+    return own.select(F.xxhash64("group", "size", F.lit(turn)).alias("group"), "node")
 
 
 def _refined(graph: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -87,6 +94,12 @@ def _refined(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     return _best(graph.union(_compared(around, vectors)))
 
 
+def _placed(rows: DataFrame, groups: DataFrame, node: str = "node", component: str = "component") -> DataFrame:
+    """rows with the component of a node; one without links is its own."""
+    own = groups.select(F.col("node").alias(node), F.col("component").alias(component))
+    return rows.join(own, node, "left").withColumn(component, F.coalesce(component, node))
+
+
 def _audit(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
     """Share of the links of some vectors, found by comparing them with all, whose ends are in one group."""
     rows = vectors.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("node", "embedding").toArrow()
@@ -131,6 +144,22 @@ def _link_counts(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
+def _components(vectors: DataFrame, threshold: float) -> DataFrame:
+    """(node, component) of all vectors that have links."""
+    count, turn = vectors.count(), 0
+    graph, groups = (vectors.sparkSession.createDataFrame([], names) for names in (_EDGES, "node long, component long"))
+    while True:
+        placed = _placed(vectors, groups)
+        graph = _placed(_placed(graph, groups), groups, "other", "_there").withColumn("inside", F.col("component") == F.col("_there"))
+        met = _compared(_random_groups(vectors, count, turn), placed)
+        graph = _refined(_best(graph.select("node", "other", "cosine", "inside").union(met)), placed)
+        links = graph.filter(F.col("cosine") >= threshold).select(F.col("node").alias("a"), F.col("other").alias("b"))
+        groups = stored(components(links.union(groups)))
+        if _audit(vectors, groups, threshold) >= RECALL:
+            return groups
+        turn += 1
+
+
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of (vec_id, embedding).
 
@@ -145,12 +174,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     vectors = stored(rows.filter("node is not null").groupBy("node").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
         .withColumn("size", F.size("embedding")))
-    graph = _first_graph(vectors, vectors.count())
-    for _ in range(ROUNDS):
-        graph = _refined(graph, vectors)
-        groups = stored(components(graph.filter(F.col("cosine") >= threshold).select(F.col("node").alias("a"), F.col("other").alias("b"))))
-        if _audit(vectors, groups, threshold) >= RECALL:
-            break
+    groups = _components(vectors, threshold)
     least = groups.join(vectors.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("component_id"))
     known = stored(vectors.select("node", "copies", "first").join(groups, "node", "left").join(least, "component", "left")
                    .join(_link_counts(groups, vectors, threshold), "node", "left")
