@@ -168,6 +168,16 @@ def test_links_between_dense_groups_of_vectors(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(k, int(near[k].sum()) - 1, 0) for k in range(60)]
 
 
+def test_a_large_group_does_not_hide_missing_pairs(spark):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([np.eye(64)[0] + 0.01 * rng.standard_normal((100, 64)), np.repeat(np.eye(64)[1:6], 2, 0) + 0.01 * rng.standard_normal((10, 64))])
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "node long, embedding array<double>")
+    large = [(k, 0) for k in range(100)]
+    pairs = [(k, k - k % 2) for k in range(100, 110)]
+    found = [neighbours._audit(vectors, spark.createDataFrame(rows, "node long, component long"), 0.9) for rows in (large, large + pairs)]
+    assert found[0] < 0.5 and found[1] == 1
+
+
 def test_personal_data_and_replacement(spark):
     # Made-up addresses and numbers.
     text = "Ünï a.b@c.example.com, 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111 call +1 (555) 010-9999."

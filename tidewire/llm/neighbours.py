@@ -26,7 +26,8 @@ NEIGHBOURS = 8
 GROUPINGS, GROUP = 6, 128
 #: Most vectors that one task compares with each other.
 BLOCK = 512
-AUDITED, RECALL = 200, 0.995
+#: Vectors that an audit compares with all others, about, and the share of their links that must be found.
+AUDITED, RECALL = 4096, 0.995
 _EDGES = "node long, other long, cosine double, inside boolean"
 
 
@@ -101,25 +102,43 @@ def _placed(rows: DataFrame, groups: DataFrame, node: str = "node", component: s
 
 
 def _audit(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of the links of some vectors, found by comparing them with all, whose ends are in one group."""
-    rows = vectors.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("node", "embedding").toArrow()
-    sizes = np.asarray(rows["embedding"].combine_chunks().value_lengths()) if len(rows) else np.zeros(0, int)
-    asked = {int(k): (rows["node"].to_numpy()[sizes == k], _units(rows["embedding"].filter(pa.array(sizes == k)))) for k in np.unique(sizes)}
+    """Share of the links of some vectors, found by comparing them with all, whose ends are in one component.
+
+    Each component with links counts once, however large, so one big group can't hide that small ones are missed.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    linked = sizes.agg(F.count("*").alias("groups"), F.coalesce(F.sum("members"), F.lit(0)).alias("nodes")).first()
+    apart = max(1, vectors.count() - linked["nodes"] + linked["groups"])
+    placed = _placed(vectors.select("node", "embedding"), groups)
+    lot = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(1 << 30)) / (1 << 30)
+    chosen = placed.join(sizes, "component", "left").filter(lot * F.coalesce("members", F.lit(1)) * apart < AUDITED)
+    rows = chosen.select("node", "embedding", "component").toArrow()
+    length = np.asarray(rows["embedding"].combine_chunks().value_lengths()) if len(rows) else np.zeros(0, int)
+    asked = {}
+    for k in np.unique(length):
+        own = rows.filter(pa.array(length == k))
+        asked[int(k)] = own["node"].to_numpy(), own["component"].to_numpy(), _units(own["embedding"])
+    asked = vectors.sparkSession.sparkContext.broadcast(asked)
 
     def links(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
-            size = np.asarray(batch.column(1).value_lengths())
-            for k, (names, x) in asked.items():
-                own = batch.filter(pa.array(size == k))
-                if len(own):
-                    at, to = np.nonzero(_units(own.column(1)) @ x.T >= threshold)
-                    yield pa.RecordBatch.from_arrays([pa.array(own.column(0).to_numpy()[at]), pa.array(names[to])], ["a", "b"])
-
-    true = vectors.select("node", "embedding").mapInArrow(links, "a long, b long").filter("a <> b")
-    a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-    row = (true.join(a, "a", "left").join(b, "b", "left")
-           .agg(F.count("*").alias("all"), F.sum((F.col("in_a") == F.col("in_b")).cast("int")).alias("found")).first())
-    return (row["found"] or 0) / row["all"] if row["all"] else 1.0
+            for first in range(0, len(batch), BLOCK):
+                part = batch.slice(first, BLOCK)
+                size = np.asarray(part.column(1).value_lengths())
+                for k, (names, inside, x) in asked.value.items():
+                    own = part.filter(pa.array(size == k))
+                    if len(own):
+                        # A cosine that rounding may put on either side of the threshold doesn't count.
+                        near = _units(own.column(1)) @ x.T >= threshold + 1e-9
+                        near &= own.column(0).to_numpy()[:, None] != names
+                        same = near & (own.column(2).to_numpy()[:, None] == inside)
+                        has = near.any(0)
+                        yield pa.RecordBatch.from_arrays([pa.array(inside[has]), pa.array(near.sum(0)[has]), pa.array(same.sum(0)[has])],
+                                                         ["component", "links", "found"])
+
+    true = placed.select("node", "embedding", "component").mapInArrow(links, "component long, links long, found long")
+    shares = true.groupBy("component").agg((F.sum("found") / F.sum("links")).alias("share"))
+    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
 def _counted(threshold: float):
