@@ -116,6 +116,13 @@ def test_similar_documents_equal_brute_force(docs):
         (r.doc_id, len(s), c) for r, s, c in zip(rows, sets, least, strict=True))
 
 
+@pytest.mark.parametrize("words, size, percent", [(10, 4, 85), (9, 5, 80)])
+def test_short_text_and_its_beginning_are_similar(spark, words, size, percent):
+    text = [f"w{k}" for k in range(words)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:-1]))], "doc_id long, text string")
+    assert [r.component_id for r in jaccard.similar_documents(docs, size, percent).collect()] == [1, 1]
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = jaccard.one_of_each_group(docs)
     ids = [r.doc_id for r in kept.collect()]

@@ -14,6 +14,7 @@ large one spreads over many tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +70,24 @@ def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return rows["shingle"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
 
 
+@lru_cache(1 << 16)
+def _least_shared(n: int, percent: int) -> int:
+    """How many of the shingles that _prefixes() gives twice a set of n has in common with those of any similar set.
+
+    The k-th common shingle stands at most as many places behind the k-th as the set has shingles of its own.
+    """
+    other = np.arange(-(-n * percent // 100), n * 100 // percent + 1)
+    both = -(-(n + other) * percent // (100 + percent))
+    most = [np.minimum(2 * (m - -(-m * percent // 100)) + 1, m) - m + both for m in (n, other)]
+    return max(1, int(np.minimum(*most).min()))
+
+
 def _prefixes(found: np.ndarray, firsts: np.ndarray, order: int, frequent: tuple[np.ndarray, np.ndarray], percent: int,
               twice: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first shingles of each set in an order, the set of each, and how many each set must share.
 
     A set of n with p = n - ceil(n * percent / 100) + 1 shares one of its first p shingles with
-    any similar set, and p of its first 2p - 1.
+    any similar set. With `twice` its first 2p - 1 come, of which it shares more.
     """
     n = np.diff(firsts)
     key = mixed(found + np.uint64(order * 0x51ED27)) >> np.uint64(24)
@@ -86,7 +99,9 @@ def _prefixes(found: np.ndarray, firsts: np.ndarray, order: int, frequent: tuple
     least = n - -(-n * percent // 100) + 1
     place = np.arange(len(found)) - firsts[:-1][owner]
     own = place < (2 * least - 1 if twice else least)[owner]
-    return found[ranked][own], owner[own], np.minimum(least, n)
+    sizes, at = np.unique(n, return_inverse=True)
+    need = np.array([_least_shared(int(size), percent) if twice and size else 1 for size in sizes], np.int64)
+    return found[ranked][own], owner[own], need[at]
 
 
 def _shared(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
