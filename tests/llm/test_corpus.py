@@ -204,6 +204,14 @@ def test_words_that_give_someone_away(spark):
     assert {s.value for s in spans if s.kind in ("cut", "term")} == {"lighthouse"}
 
 
+def test_telling_words_count_in_whole_texts(spark):
+    # Made-up address; "Bo" stands only in its texts, far from it, and once without it.
+    far = "today the person sees nothing at all " * 4
+    rows = [(k, f"Bo {far}{"nothing " * k}x@y.example.com") for k in range(2)] + [(k, far) for k in range(10, 400)] + [(5, f"{far}bo")]
+    found = privacy.protected_spans(spark.createDataFrame(rows, "doc_id long, text string")).filter("size(spans) > size(base)").collect()
+    assert {r.doc_id: [(s.start, s.end) for s in r.spans if s.value == "bo"] for r in found} == {0: [(0, 2)], 1: [(0, 2)], 5: [(len(far), len(far) + 2)]}
+
+
 def test_network_gradients():
     rng = np.random.default_rng(0)
     x, real, label = rng.standard_normal((5, 3, 4)).astype(np.float32), np.ones((5, 4), bool), np.array([0, 1, 1, 0], np.float32)

@@ -1,16 +1,18 @@
-"""Personal data in texts, and the words nearby that give it away.
+"""Personal data in texts, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Masking those
-is not always enough: a word that stands beside one person's address in many places,
-and seldom elsewhere, still tells who is meant. Counts over the whole corpus say how much of
-an entity's information content a word near it reveals; words above a threshold are
-generalised, and those that reveal almost everything are removed.
+is not always enough: a word that stands in the texts with one person's address, and seldom
+elsewhere, still tells who is meant. Counts over the whole corpus say how much of an entity's
+information content a word reveals; words above a threshold are generalised wherever they
+stand, and those that reveal almost everything are removed.
 
 Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,16 @@ PATTERNS = {
     "card": (r"[0-9](?:[\x20-]?[0-9])++", ""),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 }
-_WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]{4,}+"
+_WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]++"
 _NO_WORD = r"[\x00-\x40\x5B-\x60\x7B-\x7F]++"
-#: Characters on each side of personal data whose words may give it away.
+#: Characters on each side of personal data that tell copies of a text from other texts.
 NEARBY = 60
-#: Different surroundings in which a word must stand beside an entity before it counts.
-LEAST_CONTEXTS = 3
 GENERALISE, REMOVE = 0.8, 0.95
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
 
-def matches(text: Column, pattern: str, contains: str = "") -> Column:
-    """Arrays of (start, end, value) of a pattern's matches; code points, end exclusive.
+def matches(text: Column, pattern: str, contains: str = "", wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Arrays of (start, end, value) of a pattern's matches whose value is wanted; code points, end exclusive.
 
     The texts between the matches give the places: Spark's functions return only what matched.
     """
@@ -46,8 +46,8 @@ def matches(text: Column, pattern: str, contains: str = "") -> Column:
     def add(done: Column, one: Column) -> Column:
         start = done["at"] + F.length(one["gap"])
         end = start + F.length(one["value"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), one["value"].alias("value")))).alias("spans"))
+        more = F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), one["value"].alias("value"))))
+        return F.struct(end.alias("at"), F.when(wanted(one["value"]), more).otherwise(done["spans"]).alias("spans"))
 
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, gap: F.struct(m.alias("value"), gap.alias("gap")))
     return F.when(F.size(found) > 0, F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add,
@@ -78,63 +78,84 @@ def personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumn("base", F.array_sort(F.concat(*kinds)))
 
 
-def _nearby(found: DataFrame) -> DataFrame:
-    """A row for each word near each entity: key, entity, term, start, end, context."""
+def _entities(found: DataFrame) -> DataFrame:
+    """key, entity and context for each entity of each document; context names the characters around it."""
     span, text = F.col("span"), F.col("text")
     begin = F.greatest(span["start"] - NEARBY, F.lit(0))
     value = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(span["value"], "[^0-9]", "")).otherwise(F.lower(span["value"]))
-    rows = (found.filter(F.size("base") > 0).select("key", "text", F.explode("base").alias("span"))
-            .select("key", F.concat_ws(":", span["kind"], value).alias("entity"), begin.alias("begin"), span["end"].alias("end"),
-                    text.substr(begin + 1, span["start"] - begin).alias("left"), text.substr(span["end"] + 1, F.lit(NEARBY)).alias("right")))
-    # A word at the outer edge may be cut, so it is left out.
-    left = F.transform(F.filter(matches(F.col("left"), _WORD), lambda m: m["start"] > 0), lambda m: F.struct(
-        (m["start"] + F.col("begin")).alias("start"), (m["end"] + F.col("begin")).alias("end"), F.lower(m["value"]).alias("term")))
-    right = F.transform(F.filter(matches(F.col("right"), _WORD), lambda m: m["end"] < NEARBY), lambda m: F.struct(
-        (m["start"] + F.col("end")).alias("start"), (m["end"] + F.col("end")).alias("end"), F.lower(m["value"]).alias("term")))
-    return (rows.select("key", "entity", F.xxhash64("left", "right").alias("context"), F.explode(F.concat(left, right)).alias("word"))
-            .select("key", "entity", "context", "word.*"))
+    around = F.xxhash64(text.substr(begin + 1, span["start"] - begin), text.substr(span["end"] + 1, F.lit(NEARBY)))
+    return (found.filter(F.size("base") > 0).select("key", "text", F.explode("base").alias("span"))
+            .select("key", F.concat_ws(":", span["kind"], value).alias("entity"), around.alias("context"))
+            .groupBy("key", "entity").agg(F.min("context").alias("context")))
+
+
+def _word(value: Column) -> Column:
+    return F.xxhash64(F.lower(value))
+
+
+def _words(text: Column) -> Column:
+    """The different words of a text outside e-mail addresses."""
+    pattern, contains = PATTERNS["email"]
+    text = F.when(text.contains(contains), F.regexp_replace(text, pattern, " ")).otherwise(text)
+    return F.array_distinct(F.transform(F.filter(F.split(text, _NO_WORD), lambda w: w != ""), _word))
 
 
-def disclosures(docs: DataFrame, nearby: DataFrame) -> DataFrame:
-    """entity, term and `share` (0 to 1): how much of an entity's information content a word near it reveals.
+def disclosures(docs: DataFrame, found: DataFrame, entities: DataFrame) -> DataFrame:
+    """entity, word and `share` (0 to 1): how much of an entity's information content a word in the same documents reveals.
 
     With documents as events, this is the pointwise mutual information of word and entity
-    over the information content of the entity. Repeated surroundings count once, so
-    copies of a document prove nothing.
+    over the information content of the entity. Every word that occurs only once would reveal all
+    of what is in its document, so word and entity must meet in two documents, with different
+    surroundings of the entity: copies of a document prove nothing.
     """
-    together = (nearby.groupBy("entity", "term", "context", "key").agg(F.lit(1).alias("one"))
-                .groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"),
-                                               F.count_distinct("key").alias("together"))
-                .filter(F.col("contexts") >= LEAST_CONTEXTS))
-    together = stored(together.withColumn("word", F.xxhash64("term")))
+    repeats = F.min("context") < F.max("context")
+    known = stored(entities.groupBy("entity").agg(F.count("*").alias("with_entity"), repeats.alias("repeats")).filter("repeats").drop("repeats"))
+    inside = entities.join(known, "entity", "left_semi").groupBy("key").agg(F.collect_list(F.struct("entity", "context")).alias("inside"))
+    texts = found.filter(F.size("base") > 0).select("key", "text").join(inside, "key").dropDuplicates(["key"])
+    together = (texts.select("inside", F.explode(_words(F.col("text"))).alias("word")).select("word", F.explode("inside").alias("one"))
+                .select("word", "one.*").groupBy("entity", "word").agg(F.count("*").alias("together"), repeats.alias("repeats"))
+                .filter("repeats").drop("repeats"))
+    together = stored(together)
     # Written tables have known sizes, so Spark broadcasts the words only if they are few.
     wanted = stored(together.select("word").distinct())
-    words = docs.select(F.explode(F.array_distinct(F.transform(F.split(F.lower("text"), _NO_WORD), lambda w: F.xxhash64(w)))).alias("word"))
-    seen = words.join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("with_word"))
-    entities = nearby.select("entity", "key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    seen = (docs.select(F.explode(_words(F.col("text"))).alias("word")).join(wanted, "word", "left_semi")
+            .groupBy("word").agg(F.count("*").alias("with_word")))
     total = docs.agg(F.count("*").alias("total"))
     content = F.log(F.col("total") / F.col("with_entity"))
-    return (together.join(seen, "word").join(entities, "entity").join(F.broadcast(total))  # one row
+    return (together.join(seen, "word").join(known, "entity").join(F.broadcast(total))  # one row
             .withColumn("share", F.when(content > 0, F.log(F.col("together") * F.col("total") / F.col("with_word") / F.col("with_entity")) / content)
                         .otherwise(0.0))
-            .select("entity", "term", F.least("share", F.lit(1.0)).alias("share")))
+            .select("entity", "word", F.least("share", F.lit(1.0)).alias("share")))
+
+
+def _telling(docs: DataFrame, shares: DataFrame) -> DataFrame:
+    """key and `words`, the spans of all words of (word, share), for each document (key, text) that has some."""
+    own = (docs.select("key", F.explode(_words(F.col("text"))).alias("word")).join(shares, "word")
+           .groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("shares")))
+    places = matches(F.col("text"), _WORD, wanted=lambda value: F.map_contains_key("shares", _word(value)))
+
+    def span(m: Column) -> Column:
+        kind = F.when(F.element_at("shares", _word(m["value"])) >= REMOVE, "cut").otherwise("term")
+        return F.struct(m["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), m["end"].alias("end"), kind.alias("kind"),
+                        F.lower(m["value"]).alias("value")).cast(_SPAN)
+
+    return (docs.join(own, "key").dropDuplicates(["key"]).select("key", F.transform(places, span).alias("words")))
 
 
 def protected_spans(docs: DataFrame) -> DataFrame:
     """doc_id, key, `base` and `spans` for every document (doc_id, text; null text: empty).
 
-    `base` has the personal data by the patterns. `spans` has it too, and besides words nearby that
-    give it away: kind `term` for those to be generalised, `cut` for those to be removed.
+    `base` has the personal data by the patterns. `spans` has it too, and besides all words, in any document,
+    that give some away: kind `term` for those to be generalised, `cut` for those to be removed.
     """
     found = stored(personal_data(docs).withColumn("text", F.when(F.size("base") > 0, F.col("text"))))
-    nearby = stored(_nearby(found))
-    telling = disclosures(docs.select("text"), nearby).filter(F.col("share") >= GENERALISE)
-    kind = F.when(F.col("share") >= REMOVE, "cut").otherwise("term")
-    words = (nearby.join(telling, ["entity", "term"]).groupBy("key", "start", "end", "term").agg(F.max("share").alias("share"))
-             .groupBy("key").agg(F.collect_list(F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", kind.alias("kind"),
-                                                         F.col("term").alias("value")).cast(_SPAN)).alias("words")))
+    shares = disclosures(docs.select("text"), found, stored(_entities(found))).filter(F.col("share") >= GENERALISE)
+    shares = stored(shares.groupBy("word").agg(F.max("share").alias("share")))
+    text = F.coalesce("text", F.lit(""))
+    words = _telling(docs.select(F.xxhash64("doc_id", text).alias("key"), text.alias("text")), shares)
+    apart = F.filter("words", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
     return (found.drop("text").join(words, "key", "left")
-            .select("doc_id", "key", "base", F.array_sort(F.concat("base", F.coalesce("words", F.array().cast(f"array<{_SPAN}>")))).alias("spans")))
+            .select("doc_id", "key", "base", F.array_sort(F.concat("base", F.coalesce(apart, F.array().cast(f"array<{_SPAN}>")))).alias("spans")))
 
 
 def listed(spans: Column) -> Column:
