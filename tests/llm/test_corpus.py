@@ -148,6 +148,20 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [100, 101, 102]
 
 
+def test_long_benchmark_items_are_found_with_edits():
+    rng = np.random.default_rng(6)
+    items = [[f"t{k}" for k in rng.integers(0, 2000, 400)] for _ in range(40)]
+    texts = []
+    for item in items:
+        changed = np.array(item, object)
+        changed[rng.choice(400, 80, replace=False)] = "other"
+        texts.append("before it " + " ".join(changed) + " after it")
+    known = decontamination.Passages([(k, " ".join(item)) for k, item in enumerate(items)])
+    found = known.find(decontamination.hash_words(pa.array(texts), decontamination.MARKS))
+    assert [hit[:2] for hit in found] == [(k, k) for k in range(40)]
+    assert all(cost <= 80 for *_, cost in found)
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))

@@ -6,6 +6,9 @@ says whether to go on to the next one. Walks that part at an edit soon meet
 again, so texts at a small edit distance get sequences at a small Hamming distance.
 Hashes of a few sampled places of these sequences, repeated with other walks, find
 candidates; an exact edit distance decides.
+
+Walks drift apart over long texts, so long items are searched by parts: if an item is
+similar enough, so is one of its parts. The exact distance of the whole item decides then.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from tidewire.llm.words import MARKS, Words, hash_words, mixed, text_bytes, text
 LEAST_WORDS = 5
 SIMILARITY = 0.8
 WALKS, PLACES = 20, 2
+#: Words of the shortest part of an item; items of up to twice as many are searched whole.
+PART = 30
 #: Benchmark text that is sent to the tasks at a time; a longer benchmark takes more passes.
 BLOCK_BYTES = 4 << 20
 _GROWTH = 1.15
@@ -72,6 +77,18 @@ def edits(item: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.nda
     return row[np.arange(len(row)), length], length
 
 
+def closest(item: np.ndarray, hashes: np.ndarray) -> tuple[int, int, int]:
+    """(edits, start, end) of the passage of `hashes` with the least edits from the item."""
+    along = np.arange(len(hashes) + 1)
+    row = np.zeros(len(along), np.int64)
+    for k, word in enumerate(item, 1):
+        new = np.minimum(row + 1, np.append(k, row[:-1] + (hashes != word)))
+        row = np.minimum.accumulate(new - along) + along
+    end = int(row.argmin())
+    cost, length = edits(item[::-1], np.append(hashes[:end][::-1], np.uint64(0)), np.array([0]), np.array([end]), int(row[end]))
+    return int(cost[0]), end - int(length[0]), end
+
+
 class Passages:
     """Benchmark items (id, text) prepared for the search; of items with the same words the first id stays."""
 
@@ -85,24 +102,28 @@ class Passages:
                 known.add(own.tobytes())
                 self.items.append((name, own))
         self.tolerance = 1 - similarity
-        self.pairs = np.zeros(_FILTER, np.uint32)  # for each pair of words, a bit for each class of items with it
-        classes: dict[int, list[int]] = {}
+        self.parts: list[tuple[int, int, np.ndarray]] = []  # item, place of the part in it, words
         for k, (_, own) in enumerate(self.items):
+            cuts = np.linspace(0, len(own), (len(own) // PART if len(own) > 2 * PART else 1) + 1).astype(int)
+            self.parts += [(k, int(a), own[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        self.pairs = np.zeros(_FILTER, np.uint32)  # for each pair of words, a bit for each class of parts with it
+        classes: dict[int, list[int]] = {}
+        for k, (_, _, own) in enumerate(self.parts):
             classes.setdefault(int(np.log(len(own) / LEAST_WORDS) / np.log(_GROWTH)), []).append(k)
             self.pairs[_pairs(own)] |= self._bit(len(own))
-        self.classes = []  # shortest item, longest passage, least pairs in it, steps of a walk, and for each walk sorted hashes with their items
+        self.classes = []  # shortest part, longest passage, least pairs in it, steps of a walk, and for each walk sorted hashes with their parts
         for members in classes.values():
-            sizes = [len(self.items[k][1]) for k in members]
+            sizes = [len(self.parts[k][2]) for k in members]
             steps = max(PLACES, int(1.7 * min(sizes)))
-            padded = np.zeros(sum(sizes) + len(members) * steps, np.uint64)  # items side by side, with padding between
+            padded = np.zeros(sum(sizes) + len(members) * steps, np.uint64)  # parts side by side, with padding between
             starts = np.cumsum([0] + [size + steps for size in sizes[:-1]])
             for start, k in zip(starts, members, strict=True):
-                padded[start:start + len(self.items[k][1])] = self.items[k][1]
+                padded[start:start + len(self.parts[k][2])] = self.parts[k][2]
             tables = []
             for found in walk_hashes(padded, starts, steps):
                 order = np.argsort(found, kind="stable")
                 tables.append((found[order], np.array(members)[order]))
-            needed = min(int((self.items[k][1][1:] != self.items[k][1][:-1]).sum()) - 2 * self.allowed(len(self.items[k][1])) for k in members)
+            needed = min(int((self.parts[k][2][1:] != self.parts[k][2][:-1]).sum()) - 2 * self.allowed(len(self.parts[k][2])) for k in members)
             self.classes.append((min(sizes), max(sizes) + self.allowed(max(sizes)), max(needed, 1), steps, tables))
 
     @staticmethod
@@ -125,6 +146,7 @@ class Passages:
         seen = self.pairs[_pairs(words.hashes)] * (words.hashes[1:] != words.hashes[:-1])  # a word and itself are no pair
         padded, text = np.append(words.hashes, np.uint64(0)), words.text_of()
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        around: dict[tuple[int, int], list[tuple[int, int]]] = {}  # where a long item may be, by text and item
         for least, most, needed, steps, tables in self.classes:
             starts = self._windows(seen, least, most, needed)
             if not len(starts):
@@ -136,16 +158,34 @@ class Passages:
                 which = np.repeat(np.arange(len(starts)), many)
                 at = np.arange(len(which)) - np.repeat(np.cumsum(many) - many, many) + low[which]
                 pairs.append(members[at] * (n + 1) + starts[which])
-            item, start = np.divmod(np.unique(np.concatenate(pairs)), n + 1)
-            for k in np.unique(item):
-                own, name = self.items[k][1], self.items[k][0]
-                at = start[item == k]
+            part, start = np.divmod(np.unique(np.concatenate(pairs)), n + 1)
+            for k in np.unique(part):
+                item, place, own = self.parts[k]
+                at = start[part == k]
                 limit = self.allowed(len(own))
                 cost, length = edits(own, padded, at, words.firsts[text[at] + 1], limit)
                 for j in np.flatnonzero(cost <= limit):
-                    key, new = (int(text[at[j]]), name), (int(cost[j]), int(at[j]), int(at[j] + length[j]))
+                    key, size = (int(text[at[j]]), item), len(self.items[item][1])
+                    if len(own) < size:
+                        begin, most = int(at[j]) - place, self.allowed(size)
+                        around.setdefault(key, []).append((begin - most, begin + size + 2 * most))
+                        continue
+                    new = (int(cost[j]), int(at[j]), int(at[j] + length[j]))
                     best[key] = min(best.get(key, new), new)
-        return [(t, name, first, end, cost) for (t, name), (cost, first, end) in sorted(best.items())]
+        for (t, item), spans in around.items():
+            own, merged = self.items[item][1], []
+            for begin, end in sorted(spans):
+                if merged and begin <= merged[-1][1]:
+                    merged[-1][1] = max(end, merged[-1][1])
+                else:
+                    merged.append([begin, end])
+            for begin, end in merged:
+                begin = max(begin, int(words.firsts[t]))
+                cost, first, last = closest(own, words.hashes[begin:min(end, int(words.firsts[t + 1]))])
+                if cost <= self.allowed(len(own)):
+                    new = (cost, begin + first, begin + last)
+                    best[t, item] = min(best.get((t, item), new), new)
+        return sorted((t, self.items[item][0], first, end, cost) for (t, item), (cost, first, end) in best.items())
 
     def size_of(self) -> dict[int, int]:
         return {name: len(own) for name, own in self.items}
