@@ -157,11 +157,19 @@ def test_long_benchmark_items_are_found_with_edits():
         changed[rng.choice(400, 80, replace=False)] = "other"
         texts.append("before it " + " ".join(changed) + " after it")
     known = decontamination.Passages([(k, " ".join(item)) for k, item in enumerate(items)])
-    found = known.find(decontamination.hash_words(pa.array(texts), decontamination.MARKS))
+    found = known.find(decontamination.passage_words(pa.array(texts)))
     assert [hit[:2] for hit in found] == [(k, k) for k in range(40)]
     assert all(cost <= 80 for *_, cost in found)
 
 
+def test_equal_short_and_unspaced_benchmark_items():
+    items = [(1, "one two three four five six"), (2, "One, two three four five six."), (3, "two words"), (4, "word"), (5, "今天天气很好我们去公园")]
+    texts = ["so one two three four five six", "just two words, two words", "two", "words", "他说今天天气很好我们去公园吧", "word"]
+    found = decontamination.Passages(items).find(decontamination.passage_words(pa.array(texts)))
+    assert [hit[:2] for hit in found] == [(0, 1), (0, 2), (1, 3), (4, 5), (5, 4)]
+    assert found[2][2:] == (8, 10, 0) and found[3][2:4] == (found[3][2], found[3][2] + 11)
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidewire.llm.columns import with_text_columns
 from tidewire.llm.words import MARKS, Words, hash_words, mixed, text_bytes, text_slices
 
-#: Items with fewer words aren't looked for.
+#: Items with fewer words are found by exact match only.
 LEAST_WORDS = 5
 SIMILARITY = 0.8
 WALKS, PLACES = 20, 2
@@ -36,6 +36,19 @@ _FILTER = 1 << 22
 SCHEMA = "doc_id long, item_id long, start long, end long, edits int, item_words int"
 
 
+def passage_words(texts: pa.Array) -> Words:
+    """Runs of letters and digits; in scripts without spaces every character."""
+    return hash_words(texts, MARKS, characters=True)
+
+
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each `size` words in a row."""
+    out = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
+        out = mixed(out + hashes[k:k + len(out)])
+    return out
+
+
 def _pairs(hashes: np.ndarray) -> np.ndarray:
     """A slot for each two neighbouring words."""
     return (mixed(hashes[:-1] * np.uint64(3) + hashes[1:]) % np.uint64(_FILTER)).astype(np.int64)
@@ -90,20 +103,28 @@ def closest(item: np.ndarray, hashes: np.ndarray) -> tuple[int, int, int]:
 
 
 class Passages:
-    """Benchmark items (id, text) prepared for the search; of items with the same words the first id stays."""
+    """Benchmark items (id, text) prepared for the search; items with the same words are searched once."""
 
     def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY):
-        words = hash_words(pa.array([t for _, t in items], pa.large_string()), MARKS)
-        self.items: list[tuple[int, np.ndarray]] = []
-        known = set()
+        words = passage_words(pa.array([t for _, t in items], pa.large_string()))
+        self.items: list[tuple[list[int], np.ndarray]] = []  # ids, words
+        self.short: dict[int, dict[int, int]] = {}  # by number of words: hash and item
+        known: dict[bytes, int] = {}
         for k, (name, _) in enumerate(items):
             own = words.hashes[words.firsts[k]:words.firsts[k + 1]]
-            if len(own) >= LEAST_WORDS and own.tobytes() not in known:
-                known.add(own.tobytes())
-                self.items.append((name, own))
+            if not len(own):
+                continue
+            item = known.setdefault(own.tobytes(), len(self.items))
+            if item == len(self.items):
+                self.items.append(([], own))
+                if len(own) < LEAST_WORDS:
+                    self.short.setdefault(len(own), {})[int(_runs(own, len(own))[0])] = item
+            self.items[item][0].append(name)
         self.tolerance = 1 - similarity
         self.parts: list[tuple[int, int, np.ndarray]] = []  # item, place of the part in it, words
         for k, (_, own) in enumerate(self.items):
+            if len(own) < LEAST_WORDS:
+                continue
             cuts = np.linspace(0, len(own), (len(own) // PART if len(own) > 2 * PART else 1) + 1).astype(int)
             self.parts += [(k, int(a), own[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         self.pairs = np.zeros(_FILTER, np.uint32)  # for each pair of words, a bit for each class of parts with it
@@ -138,14 +159,24 @@ class Passages:
         before = np.append(0, np.cumsum((pairs & self._bit(least)) > 0))
         return np.flatnonzero(before[np.minimum(np.arange(len(before)) + most, len(pairs))] - before >= needed)
 
+    def _exact(self, words: Words, text: np.ndarray) -> Iterator[tuple[tuple[int, int], tuple[int, int, int]]]:
+        """((text, item), (0, first word, end)) of the first place of each short item in each text."""
+        for size, items in self.short.items():
+            runs = _runs(words.hashes, size)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            at = at[text[at] == text[at + size - 1]]
+            _, first = np.unique(np.column_stack([text[at].astype(np.uint64), runs[at]]), axis=0, return_index=True)
+            for j in at[first]:
+                yield (int(text[j]), items[int(runs[j])]), (0, int(j), int(j) + size)
+
     def find(self, words: Words) -> list[tuple[int, int, int, int, int]]:
         """(text, item, first word, end, edits): the closest passage for each text and item that are similar enough."""
         n = len(words.hashes)
-        if n < 2 or not self.items:
+        if not n or not self.items:
             return []
         seen = self.pairs[_pairs(words.hashes)] * (words.hashes[1:] != words.hashes[:-1])  # a word and itself are no pair
         padded, text = np.append(words.hashes, np.uint64(0)), words.text_of()
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best = dict(self._exact(words, text))
         around: dict[tuple[int, int], list[tuple[int, int]]] = {}  # where a long item may be, by text and item
         for least, most, needed, steps, tables in self.classes:
             starts = self._windows(seen, least, most, needed)
@@ -185,10 +216,10 @@ class Passages:
                 if cost <= self.allowed(len(own)):
                     new = (cost, begin + first, begin + last)
                     best[t, item] = min(best.get((t, item), new), new)
-        return sorted((t, self.items[item][0], first, end, cost) for (t, item), (cost, first, end) in best.items())
+        return sorted((t, name, first, end, cost) for (t, item), (cost, first, end) in best.items() for name in self.items[item][0])
 
     def size_of(self) -> dict[int, int]:
-        return {name: len(own) for name, own in self.items}
+        return {name: len(own) for names, own in self.items for name in names}
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -207,9 +238,9 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of items (item_id, text) in documents (doc_id, text): one row for each document and item, the closest one.
 
-    Words are runs of letters and digits, in any case. A passage counts if the item becomes it with
-    edits to at most 1 - similarity of its words. start and end are code points. Null and empty texts,
-    and items under LEAST_WORDS words, give no rows.
+    Words are runs of letters and digits, in any case, and single characters in scripts without spaces. A passage counts if the item becomes it with
+    edits to at most 1 - similarity of its words. start and end are code points. Null and
+    empty texts give no rows.
     """
     found = docs.sparkSession.createDataFrame([], SCHEMA)
     for block in _blocks(benchmark):
@@ -220,7 +251,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = S
             sizes = shared.value.size_of()
             for batch in batches:
                 for first, end in text_slices(batch.column(1)):
-                    words = hash_words(batch.column(1).slice(first, end - first), MARKS)
+                    words = passage_words(batch.column(1).slice(first, end - first))
                     hits = shared.value.find(words)
                     if hits:
                         points = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
@@ -242,7 +273,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
 
         def leaks(texts: pa.Array, shared=shared) -> list:
             out = np.zeros(len(texts), bool)
-            out[[hit[0] for hit in shared.value.find(hash_words(texts, MARKS))]] = True
+            out[[hit[0] for hit in shared.value.find(passage_words(texts))]] = True
             return [out]
 
         docs = with_text_columns(docs, "_leaks boolean", leaks).filter(~F.col("_leaks")).drop("_leaks")

@@ -105,14 +105,28 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return mixed((sums[ends] - sums[starts]) * down)
 
 
-def hash_words(texts: pa.Array, between: np.ndarray = SPACES) -> Words:
-    """Every word of the texts; null and empty texts have none."""
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces begin and end: Chinese, Japanese, Thai, Lao, Khmer, Burmese."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, then = data[at], data[np.minimum(at + 1, len(data) - 1)]
+    three = ((lead >= 0xE3) & (lead <= 0xE9)) | ((lead == 0xE0) & (then >= 0xB8) & (then <= 0xBB))
+    three |= (lead == 0xE1) & (((then >= 0x80) & (then <= 0x81)) | (then == 0x9E) | (then == 0x9F))
+    four = (lead == 0xF0) & (then >= 0xA0) & (then <= 0xB3)
+    return np.unique(np.concatenate([at[three], at[three] + 3, at[four], at[four] + 4]))
+
+
+def hash_words(texts: pa.Array, between: np.ndarray = SPACES, characters: bool = False) -> Words:
+    """Every word of the texts; null and empty texts have none.
+
+    With `characters` each character of a script without spaces is a word.
+    """
     data, offsets = text_bytes(texts)
     n = len(data)
     inside = np.zeros(n + 2, bool)
     np.logical_not(between[data], out=inside[1:-1])
     begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
-    cut = offsets[(offsets > 0) & (offsets < n)]  # a word ends where its text ends
+    cut = np.append(offsets, _unspaced(data)) if characters else offsets
+    cut = cut[(cut > 0) & (cut < n)]  # a word ends where its text ends
     cut = cut[inside[cut] & inside[cut + 1]]
     begins[cut] = stops[cut] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
