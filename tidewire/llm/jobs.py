@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import decontamination, jaccard, mixing, neighbours, privacy, quality, sharding, token_counts, token_files, toxicity
+from tidewire.llm import decontamination, jaccard, mixing, neighbours, privacy, quality, sharding, token_counts, token_files, toxicity, whitening, word_classes
 from tidewire.llm.storage import table
 from tidewire.sinks.fs import work_root
 
@@ -75,3 +75,13 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 or more."""
     return neighbours.near_duplicates(table(spark, tables_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model over word classes."""
+    return word_classes.class_scores(table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first components of every embedding, whitened."""
+    return whitening.whitened_components(table(spark, tables_dir, "embeddings"))
