@@ -14,7 +14,8 @@ from tidewire.plans.common import (
 )
 from tidewire.settings import Retention
 from tidewire.sinks import fs
-from tidewire.sinks.files import ensure_table, read_tier, write_partitioned, write_tier
+from tidewire.sinks.files import AVRO, ensure_table, read_tier, write_partitioned, write_tier
+from tidewire.sinks.segments import SegmentLog
 from tidewire.sinks.store import ArticleStore
 from tidewire.streaming.ingest_job import HOT_STORE
 
@@ -140,3 +141,27 @@ def daily_maintenance_on(spark: SparkSession, table_root: str, summary_root: str
     """Compact the analytics table at ``table_root``, then summarise the previous UTC day."""
     store = analytics_store(spark, table_root)
     return maintenance.daily_maintenance(store, maintenance.SummaryTable(spark, summary_root), as_of)
+
+
+def restore_archived_articles(spark: SparkSession, tables_dir: str, as_of=None, retention_days: int = 365,
+                              first_day="2024-01-01", last_day="2024-12-31") -> DataFrame:
+    """The analytics table after old rows were archived and those of a range of days were brought back."""
+    as_of = stored_as_of(spark, tables_dir, as_of)
+    root = fs.work_root(spark)
+    store = analytics_store(spark, f"{root}/analytics", initial=table_path(tables_dir, HISTORY))
+    maintenance.expire_analytics(store, as_of, f"{root}/archive", retention_days)
+    maintenance.restore_archived(store, f"{root}/archive", first_day, last_day)
+    return store.read()
+
+
+def withdraw_outlet(spark: SparkSession, tables_dir: str, as_of=None, outlet: str = "northbeacon") -> DataFrame:
+    """Delete an outlet's articles from the hot and analytics tables and both tiers; rows removed and left in each store."""
+    as_of = stored_as_of(spark, tables_dir, as_of)
+    root = fs.work_root(spark)
+    cold, archive = SegmentLog(spark, f"{root}/cold"), SegmentLog(spark, f"{root}/archive")
+    cold.write(_tier_rows(spark, tables_dir, as_of, "cold"), "000000", options={"compression": "snappy"})
+    archive.write(_tier_rows(spark, tables_dir, as_of, "archive"), "000000", fmt=AVRO, options={"compression": "snappy"})
+    report = maintenance.withdraw_outlet(
+        outlet, hot_store(spark, f"{root}/hot", initial=table_path(tables_dir, HOT)),
+        analytics_store(spark, f"{root}/analytics", initial=table_path(tables_dir, HISTORY)), cold, archive)
+    return spark.createDataFrame([(store, *counts) for store, counts in report.items()], "store string, removed bigint, remaining bigint")

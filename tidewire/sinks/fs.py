@@ -77,7 +77,8 @@ def count_data_files(spark: SparkSession, directory: str, fmt: str = "parquet")
     """Data files of a dataset folder, as Spark lists them (hidden and marker files skipped)."""
     if not exists(spark, directory):
         return 0
-    return len(spark.read.format(fmt).load(directory).inputFiles())
+    # With a schema given, a folder without data files isn't an error.
+    return len(spark.read.schema("id string").format(fmt).load(directory).inputFiles())
 
 
 def work_root(spark: SparkSession) -> str:

@@ -1,14 +1,15 @@
 """An article table made of a base snapshot plus committed micro-batch segments.
 
 ``root/_snapshots`` holds one marker per snapshot, ``s<seq>~<last batch>~<token>``,
-naming the folder ``root/snapshots/<marker>`` and the last micro-batch folded
-into it.  Before the first snapshot the base is ``initial``, an existing table
+naming the last micro-batch folded into it.  The marker lists the folders that make up
+the snapshot: the new one, ``root/snapshots/snapshot=<marker>``, and those days of older
+snapshots that did not change.  Before the first snapshot the base is ``initial``, an existing table
 that is read but never written.  Micro-batches append segments under
 ``root/batches`` (see :class:`SegmentLog`).  The table is the base plus every
 segment newer than the base.
 
-Rewrites (compaction, expiry) write a complete new snapshot, check its row
-count and only then commit its marker, so readers see the old table or the new
+Rewrites (compaction, expiry) write what changes to a new folder, check its row
+count and only then commit the marker, so readers see the old table or the new
 one, never a half-written one.  Old folders stay in place for readers still
 using them.  This assumes a single writer per table.
 
@@ -19,6 +20,9 @@ in a data column ``<name>_text``, and reads restore the exact value.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +36,19 @@ def batch_key(batch_id: int) -> str:
     return f"{int(batch_id):012d}"
 
 
+@dataclass(frozen=True)
+class Part:
+    """A folder of a snapshot, relative to the table's root: all days written at once, or one of them.
+
+    Rows brought back from an archive stay in parts of their own. ``source`` names the archive segment
+    they came from, and ``since`` the publication time from which on they are here ('' for all).
+    """
+
+    path: str
+    source: str = ""
+    since: str = ""
+
+
 class ArticleStore:
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
                  partition_by: tuple[str, ...] = (), initial: str | None = None,
@@ -52,8 +69,8 @@ class ArticleStore:
                  if isinstance(self.schema[c].dataType, T.StringType)]
         return StructType(self.schema.fields + extra)
 
-    def _to_physical(self, df: DataFrame) -> DataFrame:
-        df = df.select(*self.schema.fieldNames())
+    def _to_physical(self, df: DataFrame, *more: str) -> DataFrame:
+        df = df.select(*self.schema.fieldNames(), *more)
         for f in self.physical_schema.fields[len(self.schema.fields):]:
             df = df.withColumn(f.name, F.col(f.name[: -len("_text")]))
         return df
@@ -81,7 +98,7 @@ class ArticleStore:
             return None, None
         name = max(names)
         upto = name.split("~")[1]
-        return f"{self.root}/snapshots/{name}", (None if upto == "-" else upto)
+        return f"{self.root}/snapshots/snapshot={name}", (None if upto == "-" else upto)
 
     def exists(self) -> bool:
         return self.snapshot()[0] is not None or self.initial is not None
@@ -93,28 +110,74 @@ class ArticleStore:
         self.write_snapshot(self.spark.createDataFrame([], self.schema), upto=None, expected_rows=0)
         return True
 
-    def write_snapshot(self, df: DataFrame, upto: str | None, expected_rows: int | None = None,
-                       files: int | None = None, sort_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` as the new base, check its row count, then commit it."""
+    def write_part(self, df: DataFrame, upto: str | None, expected_rows: int | None = None,
+                   from_archive: bool = False) -> str:
+        """Write ``df`` to the folder of a future snapshot and check its row count; returns the snapshot's name.
+
+        Rows ``from_archive`` have a column ``archive``, the segment that they came from, which makes a first level of folders.
+        """
         seq = len(fs.list_names(self.spark, self.snapshot_dir)) + 1
         name = f"s{seq:06d}~{upto or '-'}~{fs.token()}"
-        path = f"{self.root}/snapshots/{name}"
-        out = self._write(df)
-        if files is not None:
-            order = [*self.partition_by, *sort_by]
-            out = out.repartitionByRange(max(1, files), *order) if order else out.repartition(max(1, files))
-            if order:
-                out = out.sortWithinPartitions(*order)
+        path = f"{self.root}/snapshots/snapshot={name}"
+        levels = ("archive", *self.partition_by) if from_archive else self.partition_by
+        out = self._to_physical(df, *levels[:len(levels) - len(self.partition_by)])
         writer = out.write.mode("errorifexists").options(**COMMIT_OPTIONS).options(**self._options())
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+        if levels:
+            writer = writer.partitionBy(*levels)
         writer.parquet(path)
         if expected_rows is not None:
             written = self.spark.read.schema(self.physical_schema).parquet(path).count()
             if written != expected_rows:
                 raise RuntimeError(f"snapshot {name} holds {written} rows, expected {expected_rows}")
-        fs.create_marker(self.spark, f"{self.snapshot_dir}/{name}")
-        return path
+        return name
+
+    def commit(self, name: str, parts: Iterable[Part]) -> str:
+        """Make the snapshot ``name``, made of ``parts``, the current one."""
+        lines = "\n".join(f"{p.path}\t{p.source}\t{p.since}" for p in parts)
+        fs.create_marker(self.spark, f"{self.snapshot_dir}/{name}", lines or "-")
+        return f"{self.root}/snapshots/snapshot={name}"
+
+    def write_snapshot(self, df: DataFrame, upto: str | None, expected_rows: int | None = None,
+                       carried: Iterable[Part] = ()) -> str:
+        """Write ``df``, check its row count, then commit it and the ``carried`` parts as the new base."""
+        name = self.write_part(df, upto, expected_rows)
+        return self.commit(name, [Part(f"snapshots/snapshot={name}"), *carried])
+
+    def parts(self) -> list[Part]:
+        """The folders of the current snapshot."""
+        path, _ = self.snapshot()
+        if path is None:
+            return []
+        lines = fs.read_text(self.spark, f"{self.snapshot_dir}/{path.rpartition('snapshot=')[2]}").split("\n")
+        return [Part(*line.split("\t")) for line in lines if "\t" in line]
+
+    def days(self) -> list[tuple[str, Part]]:
+        """The current snapshot by folders of the first partition column: (folder name, part)."""
+        own = []
+        for part in self.parts():
+            name = part.path.rsplit("/", 1)[1]
+            if name.startswith(f"{self.partition_by[0]}="):
+                own.append((name, part))
+            else:
+                own += [(day, Part(f"{part.path}/{day}", part.source, part.since))
+                        for day in fs.list_names(self.spark, f"{self.root}/{part.path}")]
+        return own
+
+    def batch_days(self, upto: str | None = None) -> set[str]:
+        """Folder names of the days that micro-batches newer than the base hold."""
+        paths = self.batches.paths(after=self.snapshot()[1], upto=upto)
+        return {day for path in paths for day in fs.list_names(self.spark, path)}
+
+    def read_parts(self, parts: Iterable[Part]) -> DataFrame:
+        found = self.spark.createDataFrame([], self.schema)
+        parts = list(parts)
+        for from_archive in (False, True):  # these have different levels of folders
+            paths = [f"{self.root}/{p.path}" for p in parts if bool(p.source) == from_archive]
+            if paths:
+                rows = self.spark.read.schema(self.physical_schema).option("basePath", f"{self.root}/snapshots").parquet(*paths)
+                rows = self._from_physical(rows)
+                found = found.unionByName(rows) if from_archive and len(paths) < len(parts) else rows
+        return found
 
     # -- micro-batches -----------------------------------------------------
     def append_batch(self, df: DataFrame, batch_id: int) -> bool:
@@ -132,9 +195,8 @@ class ArticleStore:
 
     # -- reads ---------------------------------------------------------------
     def read_base(self) -> DataFrame:
-        path, _ = self.snapshot()
-        if path is not None:
-            return self._from_physical(self.spark.read.schema(self.physical_schema).parquet(path))
+        if self.snapshot()[0] is not None:
+            return self.read_parts(self.parts())
         if self.initial is not None:
             return self.spark.read.schema(self.schema).parquet(self.initial).select(*self.schema.fieldNames())
         return self.spark.createDataFrame([], self.schema)
