@@ -46,6 +46,23 @@ def parse_iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), canonical.try_cast("timestamp"))
 
 
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+# A mail date: 'Tue, 03 Mar 2026 10:00:00 GMT', or a zone like +0100. The weekday isn't checked.
+MAIL_DATE = rf"^(?:[A-Za-z]{{3}}, )?(\d{{1,2}}) ({'|'.join(MONTHS)}) (\d{{4}}) (\d{{2}}:\d{{2}}:\d{{2}}) (GMT|[+-]\d{{4}})\z"
+
+
+def parse_lenient_instant(text: Column) -> Column:
+    """As parse_iso_instant(), and besides 1 to 10 digits as seconds since 1970 and mail dates."""
+    def group(i: int) -> Column:
+        return F.regexp_extract(text, MAIL_DATE, i)
+
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), group(2)).cast("string")
+    zone = F.when(group(5) == "GMT", "+00:00").otherwise(F.concat(F.substring(group(5), 1, 3), F.lit(":"), F.substring(group(5), 4, 2)))
+    mail = F.concat(group(3), F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(group(1), 2, "0"), F.lit("T"), group(4), zone)
+    return (F.when(text.rlike(r"^\d{1,10}\z"), F.timestamp_seconds(text.try_cast("long")))
+            .when(text.rlike(MAIL_DATE), mail.try_cast("timestamp")).otherwise(parse_iso_instant(text)))
+
+
 def utc_date(c: Column) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -239,11 +239,17 @@ def hot_view(store: ArticleStore) -> DataFrame:
 def fold_hot(store: ArticleStore) -> str:
     """Fold the hot table's committed micro-batches into a new base, expiring nothing.
 
-    Reads then reduce one snapshot instead of a growing list of segments.
+    Reads then reduce one snapshot instead of a growing list of segments. The base has no more data files
+    than there were before. Batches committed meanwhile stay for the next run; without new ones nothing is written.
     """
-    upto = store.last_batch_key() or store.snapshot()[1]
-    latest = latest_per_key(store.read(upto or ""), "id", HOT_ARRIVAL)
-    return store.write_snapshot(latest, upto=upto, expected_rows=latest.count())
+    path, upto = store.snapshot()[0], _upto(store)
+    if path is not None and not store.batches.paths(after=store.snapshot()[1], upto=upto):
+        return path
+    current = store.read(upto)
+    latest = latest_per_key(current, "id", HOT_ARRIVAL)
+    rows = latest.count()
+    files = min(len(current.inputFiles()), -(-rows // TARGET_ROWS))
+    return store.write_snapshot(latest.repartition(max(1, files), "id"), upto=upto, expected_rows=rows)
 
 
 def expire_hot(store: ArticleStore, as_of, days: int = 7) -> tuple[int, int, str]:

@@ -165,3 +165,9 @@ def withdraw_outlet(spark: SparkSession, tables_dir: str, as_of=None, outlet: st
         outlet, hot_store(spark, f"{root}/hot", initial=table_path(tables_dir, HOT)),
         analytics_store(spark, f"{root}/analytics", initial=table_path(tables_dir, HISTORY)), cold, archive)
     return spark.createDataFrame([(store, *counts) for store, counts in report.items()], "store string, removed bigint, remaining bigint")
+
+
+def compact_hot(store: ArticleStore) -> DataFrame:
+    """Fold the hot table's micro-batches into one snapshot and read the table back."""
+    maintenance.fold_hot(store)
+    return maintenance.hot_view(store)

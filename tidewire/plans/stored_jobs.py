@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewire import schemas
 from tidewire.functions import date_literal, day_bounds, previous_day, ts_literal
-from tidewire.operators import ingest, keyed, maintenance, reports, routing
+from tidewire.operators import categories, ingest, keyed, maintenance, reports, routing
+from tidewire.operators import history as revisions
 from tidewire.plans.common import history, hot, stored_as_of
 from tidewire.sinks import fs
 
@@ -133,3 +134,18 @@ def backfill_daily_summaries(spark: SparkSession, tables_dir: str, first_day=Non
     summaries = maintenance.SummaryTable(spark, f"{fs.work_root(spark)}/daily_summary")
     return maintenance.backfill_daily_summaries(rows, summaries, first_day, last_day)
 
+
+
+def article_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored revision of every article, what it changed and when it was the current one."""
+    return revisions.article_timeline(history(spark, tables_dir))
+
+
+def reconcile_stores(spark: SparkSession, tables_dir: str, as_of=None, hot_days: int = 7) -> DataFrame:
+    """Hot articles that are missing, extra, different or the same in the hot table, judged by the stored messages."""
+    return revisions.reconcile(history(spark, tables_dir), hot(spark, tables_dir), stored_as_of(spark, tables_dir, as_of), hot_days)
+
+
+def infer_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category for every hot article, learned from those that have a known one."""
+    return categories.infer_categories(hot(spark, tables_dir))

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewire import schemas
 from tidewire.operators import enrich, maintenance
 from tidewire.plans.common import HISTORY, HOT, MESSAGES, table_path, topic_as_of
 from tidewire.settings import DEFAULT, Retention, Settings
 from tidewire.sinks import fs
-from tidewire.streaming import aggregates
+from tidewire.streaming import aggregates, recovery
 from tidewire.streaming.ingest_job import IngestJob, IngestTables, read_metrics, run_ingest
 
 
@@ -22,22 +23,19 @@ class StreamRun:
 
 def run_stream(spark: SparkSession, tables_dir: str, as_of=None, settings: Settings = DEFAULT,
                with_history: bool = False, max_files_per_trigger: int | None = None,
-               enrichment=None) -> StreamRun:
+               enrichment=None, enriched: bool = False) -> StreamRun:
     """Run the ingest stream over the whole topic into fresh tables seeded with the stored ones."""
     as_of = topic_as_of(spark, tables_dir, as_of)
     root = fs.work_root(spark)
     tables = IngestTables.at(spark, root, hot_initial=table_path(tables_dir, HOT),
-                             analytics_initial=table_path(tables_dir, HISTORY) if with_history else None)
+                             analytics_initial=table_path(tables_dir, HISTORY) if with_history else None,
+                             enriched=enriched)
     job = IngestJob(spark, tables, as_of, settings, enrich=enrichment)
     run_ingest(spark, table_path(tables_dir, MESSAGES), tables, f"{root}/_checkpoint",
                as_of=as_of, settings=settings, max_files_per_trigger=max_files_per_trigger, job=job)
     return StreamRun(tables, as_of)
 
 
-FEATURES = ("partition int, offset bigint, id string, entities array<string>, sentiment string, "
-            "topics array<string>, keywords array<string>, readability_score double")
-
-
 def enriched_stream_features(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Features of every distinct valid streamed message, computed before routing.
 
@@ -45,13 +43,29 @@ def enriched_stream_features(spark: SparkSession, tables_dir: str, as_of=None) -
     scored against the document frequencies of the stored articles, fixed when
     the stream starts, so the features do not depend on batch boundaries.
     """
+    run = run_stream(spark, tables_dir, as_of, enrichment=_enrichment(spark, tables_dir))
+    return run.tables.features.read(schemas.FEATURES)
+
+
+def _enrichment(spark: SparkSession, tables_dir: str) -> enrich.StreamEnrichment:
     from tidewire.plans.common import dictionary, lexicon
     from tidewire.plans.enrich_jobs import keyword_document_frequency
 
-    features = enrich.StreamEnrichment(lexicon(spark, tables_dir), dictionary(spark, tables_dir),
-                                       keyword_document_frequency(spark, tables_dir))
-    run = run_stream(spark, tables_dir, as_of, enrichment=features)
-    return run.tables.features.read(FEATURES)
+    return enrich.StreamEnrichment(lexicon(spark, tables_dir), dictionary(spark, tables_dir),
+                                   keyword_document_frequency(spark, tables_dir))
+
+
+def ingest_enriched_articles(spark: SparkSession, tables_dir: str, as_of=None, hot_days: int = 7) -> DataFrame:
+    """The ingest with every optional stage: missing ids filled, categories normalised, features stored with each row."""
+    settings = Settings(retention=Retention(hot_days=hot_days), fill_ids=True, normalize_categories=True)
+    return run_stream(spark, tables_dir, as_of, settings, enrichment=_enrichment(spark, tables_dir),
+                      enriched=True).tables.analytics.read_batches()
+
+
+def recover_rejected_messages(spark: SparkSession, tables_dir: str, as_of=None, hot_days: int = 7) -> DataFrame:
+    """The messages that the ingest stream rejected, read again more leniently; what this saves is stored."""
+    run = run_stream(spark, tables_dir, as_of, _keeping(hot_days))
+    return recovery.recover_rejected(run.tables, run.as_of, hot_days)
 
 
 def _keeping(hot_days: int) -> Settings:

@@ -69,6 +69,19 @@ LEGACY = T.StructType([
 ])
 LEGACY_COLUMNS = tuple(f.name for f in LEGACY.fields)
 
+# What enrichment adds to a message, keyed by partition and offset.
+FEATURE_FIELDS = [
+    T.StructField("entities", T.ArrayType(S)),
+    T.StructField("sentiment", S),
+    T.StructField("topics", T.ArrayType(S)),
+    T.StructField("keywords", T.ArrayType(S)),
+    T.StructField("readability_score", T.DoubleType()),
+]
+FEATURES = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+                         T.StructField("id", S), *FEATURE_FIELDS])
+# The analytics table of an ingest that stores the features too.
+ENRICHED = T.StructType(ANALYTICS.fields + FEATURE_FIELDS)
+
 # One row per written micro-batch.
 STORAGE_METRICS = T.StructType([
     T.StructField("total_articles", T.LongType()),

@@ -35,6 +35,8 @@ class Settings:
     enrichment: Enrichment = field(default_factory=Enrichment)
     check_uuid: bool = True
     validate: bool = True
+    fill_ids: bool = False
+    normalize_categories: bool = False
 
 
 DEFAULT = Settings()

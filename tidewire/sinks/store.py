@@ -182,12 +182,16 @@ class ArticleStore:
     # -- micro-batches -----------------------------------------------------
     def append_batch(self, df: DataFrame, batch_id: int) -> bool:
         """Append one micro-batch; a batch already committed is skipped."""
+        return self.append(df, batch_key(batch_id))
+
+    def append(self, df: DataFrame, key: str) -> bool:
+        """Append rows under a key of their own; keys are folded into snapshots in their order."""
         out = self._write(df)
         if self.partition_by:
             # Adaptive execution splits a dominant partition across tasks and
             # merges small ones, so each batch writes few files without skew.
             out = out.hint("rebalance", *self.partition_by)
-        return self.batches.write(out, batch_key(batch_id), partition_by=self.partition_by,
+        return self.batches.write(out, key, partition_by=self.partition_by,
                                   options=self._options())
 
     def has_batch(self, batch_id: int) -> bool:

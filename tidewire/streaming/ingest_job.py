@@ -60,12 +60,13 @@ class IngestTables:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, hot_initial: str | None = None,
-           analytics_initial: str | None = None) -> "IngestTables":
+           analytics_initial: str | None = None, enriched: bool = False) -> "IngestTables":
+        """The tables under ``root``; with ``enriched`` the analytics table has the features as columns."""
         root = root.rstrip("/")
         return cls(
             root=root,
             hot=ArticleStore(spark, f"{root}/hot", HOT_STORE, initial=hot_initial),
-            analytics=ArticleStore(spark, f"{root}/analytics", schemas.ANALYTICS,
+            analytics=ArticleStore(spark, f"{root}/analytics", schemas.ENRICHED if enriched else schemas.ANALYTICS,
                                    partition_by=schemas.ANALYTICS_PARTITIONS,
                                    initial=analytics_initial),
             rejected=SegmentLog(spark, f"{root}/rejected"),
@@ -114,9 +115,17 @@ class IngestJob:
         """Typed rows: validated, or with validation off just decoded, parsed and coerced."""
         s = self.settings
         if s.validate:
-            return ingest.typed_messages(batch, as_of, s.check_uuid)
+            return ingest.typed_messages(batch, as_of, s.check_uuid, s.fill_ids)
         return ingest.coerce_article_types(ingest.parse_articles(ingest.decode_envelope(batch)))
 
+    def _with_features(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Analytics rows with the features that were written for their batch."""
+        path = self.tables.features.committed()[batch_key(batch_id)].path
+        features = self.spark.read.schema(schemas.FEATURES).parquet(path).select(
+            F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+            *[f.name for f in schemas.FEATURE_FIELDS])
+        return rows.join(features, ["kafka_partition", "kafka_offset"], "left")
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -130,6 +139,8 @@ class IngestJob:
             if s.validate:
                 rows = ingest.valid_rows(typed)
                 hot_eligible = F.lit(True)
+                if s.normalize_categories:
+                    rows = rows.withColumn("category", ingest.normalize_category(F.col("category")))
             else:
                 rows = typed
                 hot_eligible = F.col("id").isNotNull()
@@ -143,8 +154,10 @@ class IngestJob:
             if self.enrich is not None and counts["n"] > 0:
                 self.tables.features.write(self.enrich(routed), batch_key(batch_id))
             if counts["n"] > 0:
-                self.tables.analytics.append_batch(ingest.to_analytics_rows(routed, batch_id),
-                                                   batch_id)
+                rows = ingest.to_analytics_rows(routed, batch_id)
+                if self.tables.analytics.schema == schemas.ENRICHED:
+                    rows = self._with_features(rows, batch_id)
+                self.tables.analytics.append_batch(rows, batch_id)
             if counts["hot"] > 0:
                 hot = (routed.where("is_hot")
                        .withColumn("tags", F.coalesce("tags", F.array().cast("array<string>")))
