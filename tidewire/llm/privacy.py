@@ -25,10 +25,12 @@ PATTERNS = {
     "card": (r"[0-9](?:[\x20-]?[0-9])++", ""),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 }
+#: Whatever may be an address or number of the other kinds.
+_NUMBER = r"\+?[0-9][\x20().0-9-]{5,}[0-9]"
 _WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]++"
 _NO_WORD = r"[\x00-\x40\x5B-\x60\x7B-\x7F]++"
-#: Characters on each side of personal data that tell copies of a text from other texts.
-NEARBY = 60
+#: Bits of the filter that finds words worth a join; a power of two.
+FILTER_BITS = 1 << 20
 GENERALISE, REMOVE = 0.8, 0.95
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
@@ -79,14 +81,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _entities(found: DataFrame) -> DataFrame:
-    """key, entity and context for each entity of each document; context names the characters around it."""
-    span, text = F.col("span"), F.col("text")
-    begin = F.greatest(span["start"] - NEARBY, F.lit(0))
+    """key, entity and context for each entity of each document; context names the document's text without personal data."""
+    span = F.col("span")
     value = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(span["value"], "[^0-9]", "")).otherwise(F.lower(span["value"]))
-    around = F.xxhash64(text.substr(begin + 1, span["start"] - begin), text.substr(span["end"] + 1, F.lit(NEARBY)))
-    return (found.filter(F.size("base") > 0).select("key", "text", F.explode("base").alias("span"))
-            .select("key", F.concat_ws(":", span["kind"], value).alias("entity"), around.alias("context"))
-            .groupBy("key", "entity").agg(F.min("context").alias("context")))
+    # Copies that differ in the address alone have the same context.
+    rest = F.xxhash64(F.regexp_replace(F.regexp_replace("text", PATTERNS["email"][0], " "), _NUMBER, " "))
+    return (found.filter(F.size("base") > 0).select("key", rest.alias("context"), F.explode("base").alias("span"))
+            .select("key", F.concat_ws(":", span["kind"], value).alias("entity"), "context").distinct())
 
 
 def _word(value: Column) -> Column:
@@ -105,8 +106,8 @@ def disclosures(docs: DataFrame, found: DataFrame, entities: DataFrame) -> DataF
 
     With documents as events, this is the pointwise mutual information of word and entity
     over the information content of the entity. Every word that occurs only once would reveal all
-    of what is in its document, so word and entity must meet in two documents, with different
-    surroundings of the entity: copies of a document prove nothing.
+    of what is in its document, so word and entity must meet in two documents that differ in
+    more than personal data: copies of a document prove nothing.
     """
     repeats = F.min("context") < F.max("context")
     known = stored(entities.groupBy("entity").agg(F.count("*").alias("with_entity"), repeats.alias("repeats")).filter("repeats").drop("repeats"))
@@ -118,8 +119,9 @@ def disclosures(docs: DataFrame, found: DataFrame, entities: DataFrame) -> DataF
     together = stored(together)
     # Written tables have known sizes, so Spark broadcasts the words only if they are few.
     wanted = stored(together.select("word").distinct())
-    seen = (docs.select(F.explode(_words(F.col("text"))).alias("word")).join(wanted, "word", "left_semi")
-            .groupBy("word").agg(F.count("*").alias("with_word")))
+    kept = _with_filter(docs, wanted)
+    seen = (kept.select(F.explode(F.filter(_words(F.col("text")), _passes)).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+            .join(wanted, "word", "left_semi"))
     total = docs.agg(F.count("*").alias("total"))
     content = F.log(F.col("total") / F.col("with_entity"))
     return (together.join(seen, "word").join(known, "entity").join(F.broadcast(total))  # one row
@@ -128,18 +130,33 @@ def disclosures(docs: DataFrame, found: DataFrame, entities: DataFrame) -> DataF
             .select("entity", "word", F.least("share", F.lit(1.0)).alias("share")))
 
 
-def _telling(docs: DataFrame, shares: DataFrame) -> DataFrame:
-    """key and `words`, the spans of all words of (word, share), for each document (key, text) that has some."""
-    own = (docs.select("key", F.explode(_words(F.col("text"))).alias("word")).join(shares, "word")
-           .groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("shares")))
-    places = matches(F.col("text"), _WORD, wanted=lambda value: F.map_contains_key("shares", _word(value)))
+def _with_filter(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """docs with `bits`, in which the places of some words are set: one row of fixed size, so it is broadcast."""
+    slot = F.pmod("word", F.lit(FILTER_BITS)).cast("int")
+    parts = (words.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(word, {FILTER_BITS}) & 63 as int))")).alias("bits")))
+    parts = parts.agg(F.map_from_entries(F.collect_list(F.struct("at", "bits"))).alias("parts"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(FILTER_BITS // 64 - 1)), lambda at: F.coalesce(F.element_at("parts", at), F.lit(0).cast("long")))
+    return docs.crossJoin(F.broadcast(stored(parts.select(every.alias("bits")))))
+
+
+def _passes(word: Column) -> Column:
+    """False for nearly all words that _with_filter() wasn't given, true for those that it was."""
+    slot = F.pmod(word, F.lit(FILTER_BITS)).cast("int")
+    return F.getbit(F.get("bits", F.shiftright(slot, 6)), slot.bitwiseAND(63)) == 1
 
-    def span(m: Column) -> Column:
-        kind = F.when(F.element_at("shares", _word(m["value"])) >= REMOVE, "cut").otherwise("term")
-        return F.struct(m["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), m["end"].alias("end"), kind.alias("kind"),
-                        F.lower(m["value"]).alias("value")).cast(_SPAN)
 
-    return (docs.join(own, "key").dropDuplicates(["key"]).select("key", F.transform(places, span).alias("words")))
+def _telling(docs: DataFrame, shares: DataFrame) -> DataFrame:
+    """key and `words`, the spans of all words of (word, share), for each document (key, text) that has some.
+
+    Only the places of words that pass the filter leave their document, never its text.
+    """
+    found = _with_filter(docs, shares).filter(F.exists(_words(F.col("text")), _passes))
+    places = F.transform(matches(F.col("text"), _WORD, wanted=lambda value: _passes(_word(value))),
+                         lambda m: F.struct("key", m["start"].alias("start"), m["end"].alias("end"), F.lower(m["value"]).alias("value"), _word(m["value"]).alias("word")))
+    kind = F.when(F.col("share") >= REMOVE, "cut").otherwise("term")
+    span = F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", kind.alias("kind"), "value").cast(_SPAN)
+    return (found.select(F.explode(places).alias("m")).select("m.*").join(shares, "word")
+            .groupBy("key").agg(F.collect_set(span).alias("words")))
 
 
 def protected_spans(docs: DataFrame) -> DataFrame:
