@@ -68,6 +68,7 @@ def test_mix_meets_targets(docs):
 def test_token_files_hold_every_id(spark, docs):
     from tokenizers import Tokenizer
 
+    docs = docs.union(spark.createDataFrame([(27, "a <|endoftext|> b", "s1", "x"), (28, "<|endoftext|>", "s1", "x")], SCHEMA))
     path = fs.work_root(spark)
     token_files.write_token_files(docs, path, jobs.tokenizer_file())
     found = token_files.token_index(token_files.read_token_files(spark, path)).collect()

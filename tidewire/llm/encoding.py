@@ -13,11 +13,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tidewire.llm.words import EXACT, span_hashes, text_bytes
 
 #: Pieces that a worker remembers; it starts afresh beyond that, with the same ids.
-REMEMBERED = 1_500_000
+REMEMBERED = 400_000
 
 
 def _kinds(**ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
@@ -82,7 +83,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self.tokenizer.no_truncation()
         self.model = self.tokenizer.model
         self._forget()
@@ -115,7 +116,19 @@ class Encoder:
         self.sizes = np.concatenate([self.sizes, sizes])[order]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and where each text's begin (one more than there are texts)."""
+        """All ids in order, and where each text's begin (one more than there are texts).
+
+        Texts that name a special token are encoded whole by the library, which gives it its own id.
+        """
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.special), False).to_numpy(zero_copy_only=False) if self.special else np.zeros(0, bool)
+        if not whole.any():
+            return self._encode_pieces(texts)
+        ids, begins = self._encode_pieces(pc.if_else(pa.array(whole), "", texts))
+        parts = [np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.int32) if whole[k] else ids[begins[k]:begins[k + 1]]
+                 for k in range(len(texts))]
+        return np.concatenate(parts), np.append(0, np.cumsum([len(x) for x in parts]))
+
+    def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
         starts = piece_starts(data, offsets)
         if not len(starts):

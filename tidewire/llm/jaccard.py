@@ -1,11 +1,10 @@
 """Groups of documents whose word shingles have a high Jaccard similarity.
 
 Put the shingles of all documents in one order: two similar sets then share a shingle
-among the first few of each (their prefixes). This holds for every order, so two
-documents that no chain of shared prefix shingles connects under one order can't be similar.
-Documents are grouped by such chains under several orders; only those in one group
-under all orders are compared, by exact counts. Very frequent shingles come last
-in every order, so that common passages don't chain everything together.
+among the first few of each (their prefixes). This holds for every order, so only pairs
+that share prefix shingles under several orders are compared, by exact counts. Frequent shingles come late
+in every order, so that common passages make few candidates.
+To bring candidates together, sets are grouped by chains of shared prefix shingles under every order.
 
 Exact copies count as one document. A group is compared in blocks, so that a
 large one spreads over many tasks.
@@ -18,7 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +28,6 @@ from tidewire.llm.words import hash_words, mixed, shingles, text_slices
 ORDERS = 2
 #: A shingle in this share of the documents comes last in every order.
 FREQUENT = 0.002
-#: The same among the sets that are left after the first order.
-FREQUENT_LEFT = 0.0005
 #: Shingles that one block of a comparison holds, about.
 BLOCK = 400_000
 _SLOTS = 1 << 20
@@ -82,18 +78,23 @@ def _least_shared(n: int, percent: int) -> int:
     return max(1, int(np.minimum(*most).min()))
 
 
-def _prefixes(found: np.ndarray, firsts: np.ndarray, order: int, frequent: tuple[np.ndarray, np.ndarray], percent: int,
+def _weights(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The counts of frequent shingles, 0 for others."""
+    if not len(frequent[0]):
+        return np.zeros(len(found), np.int64)
+    at = np.minimum(np.searchsorted(frequent[0], found), len(frequent[0]) - 1)
+    return np.where(frequent[0][at] == found, frequent[1][at] + 1, 0).clip(0, (1 << 23) - 1)
+
+
+def _prefixes(found: np.ndarray, firsts: np.ndarray, order: int, weights: np.ndarray, percent: int,
               twice: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first shingles of each set in an order, the set of each, and how many each set must share.
+    """The first shingles of each set in an order, light ones first, the set of each, and how many each set must share.
 
     A set of n with p = n - ceil(n * percent / 100) + 1 shares one of its first p shingles with
     any similar set. With `twice` its first 2p - 1 come, of which it shares more.
     """
     n = np.diff(firsts)
-    key = mixed(found + np.uint64(order * 0x51ED27)) >> np.uint64(24)
-    if len(frequent[0]):
-        at = np.minimum(np.searchsorted(frequent[0], found), len(frequent[0]) - 1)
-        key += np.where(frequent[0][at] == found, frequent[1][at] + 1, 0).clip(0, (1 << 23) - 1).astype(np.uint64) << np.uint64(40)
+    key = (mixed(found + np.uint64(order * 0x51ED27)) >> np.uint64(24)) + (weights.astype(np.uint64) << np.uint64(40))
     owner = np.repeat(np.arange(len(n)), n)
     ranked = np.lexsort((key, owner))
     least = n - -(-n * percent // 100) + 1
@@ -150,7 +151,7 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def emit(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             for own, firsts, names in _distinct_sets(batch.column(0), size):
-                key, owner, need = _prefixes(own, firsts, 0, frequent.value, percent, True)
+                key, owner, need = _prefixes(own, firsts, 0, _weights(own, frequent.value), percent, True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(names[owner]), pa.array(need[owner])], ["key", "node", "need"])
 
     shared = _with_shared_key(docs.select("text").mapInArrow(emit, "key long, node long, need long"))
@@ -173,49 +174,81 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return stored(sets.join(alive, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")))
 
 
-def _frequent_left(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """As _frequent(), from exact counts: at most an average set's size divided by FREQUENT_LEFT."""
-    least = max(3, int(FREQUENT_LEFT * sets.count()))
-    rows = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
-    rows = rows.toArrow().sort_by("shingle")
-    return rows["shingle"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+def _weighed(sets: DataFrame) -> DataFrame:
+    """sets (node, shingles) with `weights`, the number of bits of how many of the sets have each shingle."""
+    flat = sets.select("node", F.explode("shingles").alias("shingle"))
+    several = flat.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle", F.ceil(F.log2("n")).cast("int").alias("weight"))
+    pair = F.struct("shingle", F.coalesce("weight", F.lit(0)).alias("weight"))
+    return stored(flat.join(several, "shingle", "left").groupBy("node").agg(F.collect_list(pair).alias("pairs"))
+                  .select("node", F.col("pairs.shingle").alias("shingles"), F.col("pairs.weight").alias("weights")))
 
 
-def _chained(sets: DataFrame, order: int, frequent: Broadcast, percent: int) -> DataFrame:
+def _flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All entries of lists, and where each list begins (one more than there are lists)."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)))
+
+
+def _chained(sets: DataFrame, order: int, percent: int) -> DataFrame:
     """(node, component) of sets that chains of shared prefix shingles connect under one order."""
     def emit(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
-            own, firsts = batch.column(1).flatten().to_numpy().astype(np.uint64), batch.column(1).offsets.to_numpy().astype(np.int64)
-            key, owner, need = _prefixes(own, firsts - firsts[0], order, frequent.value, percent, False)
+            own, firsts = _flat(batch.column(1))
+            key, owner, need = _prefixes(own.astype(np.uint64), firsts, order, _flat(batch.column(2))[0], percent, False)
             nodes = batch.column(0).to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int64)), pa.array(nodes[owner]), pa.array(need[owner])], ["key", "node", "need"])
 
-    shared = _with_shared_key(sets.select("node", "shingles").mapInArrow(emit, "key long, node long, need long"))
+    shared = _with_shared_key(sets.select("node", "shingles", "weights").mapInArrow(emit, "key long, node long, need long"))
     return components(shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 
 
+class _Sharing:
+    """Which sets share a prefix shingle with one, under one order."""
+
+    def __init__(self, key: np.ndarray, owner: np.ndarray, n: int):
+        self.key = np.unique(key, return_inverse=True)[1]
+        self.firsts = np.searchsorted(owner, np.arange(n + 1))
+        by_key = np.argsort(self.key, kind="stable")
+        self.members, self.begins = owner[by_key], np.searchsorted(self.key[by_key], np.arange(self.key.max(initial=-1) + 2))
+
+    def after(self, k: int) -> np.ndarray:
+        own = self.key[self.firsts[k]:self.firsts[k + 1]]
+        found = self.members[_ranges(self.begins[own], self.begins[own + 1])]
+        return np.unique(found[found > k])
+
+
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    n = ends - begins
+    return np.arange(int(n.sum())) + np.repeat(begins - (np.cumsum(n) - n), n)
+
+
 def _compare(percent: int):
     def links(rows: pa.Table) -> pa.Table:
         """Similar pairs among rows with the same salt; of links that close a ring one is left out."""
-        rows = rows.combine_chunks()
-        node, salt = rows["node"].to_numpy(), rows["salt"].to_numpy().astype(np.uint64)
-        n = np.asarray(rows["shingles"].combine_chunks().value_lengths(), np.int64)
-        owner = np.repeat(np.arange(len(n)), n)
-        found = rows["shingles"].combine_chunks().flatten().to_numpy().astype(np.uint64)
-        _, key, counts = np.unique(mixed(found ^ mixed(salt)[owner]), return_inverse=True, return_counts=True)
-        several = counts[key] > 1
-        key, owner = key[several], owner[several]
-        by_key = np.argsort(key, kind="stable")
-        members, begins = owner[by_key], np.searchsorted(key[by_key], np.arange(len(counts) + 1))
-        firsts, forest, out = np.searchsorted(owner, np.arange(len(n) + 1)), Forest(len(n)), []
+        node, salt = rows["node"].to_numpy(), mixed(rows["salt"].to_numpy().astype(np.uint64))
+        found, firsts = _flat(rows["shingles"])
+        found, weights, n = found.astype(np.uint64), _flat(rows["weights"])[0], np.diff(firsts)
+        orders = []
+        for order in range(ORDERS):
+            key, owner, _ = _prefixes(found, firsts, order, weights, percent, False)
+            orders.append(_Sharing(mixed(key ^ salt[owner]), owner, len(n)))
+        number = np.unique(found, return_inverse=True)[1]
+        own, forest, out = np.zeros(number.max(initial=-1) + 1, bool), Forest(len(n)), []
         for k in range(len(n)):
-            own = key[firsts[k]:firsts[k + 1]]
-            if 100 * len(own) < percent * n[k]:
+            others = orders[0].after(k)
+            for sharing in orders[1:]:
+                if len(others):
+                    others = np.intersect1d(others, sharing.after(k), assume_unique=True)
+            root = forest.root(k)
+            others = np.array([x for x in others.tolist() if forest.root(x) != root], np.int64)
+            if not len(others):
                 continue
-            many = begins[own + 1] - begins[own]
-            at = np.arange(int(many.sum())) + np.repeat(begins[own] - (np.cumsum(many) - many), many)
-            both = np.bincount(members[at], minlength=len(n))[k + 1:]
-            for other in np.flatnonzero(100 * both >= percent * (n[k] + n[k + 1:] - both)) + k + 1:
+            own[number[firsts[k]:firsts[k + 1]]] = True
+            common = own[number[_ranges(firsts[others], firsts[others + 1])]]
+            own[number[firsts[k]:firsts[k + 1]]] = False
+            both = np.bincount(np.repeat(np.arange(len(others)), n[others])[common], minlength=len(others))
+            for other in others[100 * both >= percent * (n[k] + n[others] - both)]:
                 if forest.join(k, int(other)):
                     out.append((node[k], node[other]))
         a, b = zip(*out, strict=True) if out else ((), ())
@@ -225,11 +258,10 @@ def _compare(percent: int):
 
 def similar_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of the names of all distinct sets that are similar to another one."""
-    sets = _candidates(docs, size, percent)
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_left(sets))
+    sets = _weighed(_candidates(docs, size, percent))
     chained = sets.select("node", F.size("shingles").cast("long").alias("n"))
     for order in range(ORDERS):
-        chained = chained.join(_chained(sets, order, frequent, percent).withColumnRenamed("component", f"chain{order}"), "node")
+        chained = chained.join(_chained(sets, order, percent).withColumnRenamed("component", f"chain{order}"), "node")
     chains = [f"chain{order}" for order in range(ORDERS)]
     chained = stored(chained)
     totals = stored(chained.groupBy(*chains).agg(F.sum("n").alias("total"), F.count("*").alias("sets")).filter("sets > 1")

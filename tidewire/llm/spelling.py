@@ -176,8 +176,10 @@ def near_words(words: DataFrame) -> DataFrame:
     ranks = _ranks(words)
     a, b = _entries(words, ranks, True).alias("a"), _entries(words, ranks, False).alias("b")
     close = (F.col("a.key") == F.col("b.key")) & (F.col("a.last") <= F.col("b.last")) & (F.levenshtein("a.word", "b.word", 1) == 1)
-    pairs = a.join(b, close).select(F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
-    return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
+    one, other = F.struct("a.word", "a.n"), F.struct("b.word", "b.n")
+    pairs = a.join(b, close).select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other")).distinct()
+    both = F.explode(F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other"))))
+    return pairs.select(both.alias("p")).select("p.one.word", "p.one.n", F.col("p.other.word").alias("near"), F.col("p.other.n").alias("near_n"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:

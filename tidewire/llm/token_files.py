@@ -30,7 +30,7 @@ def _encoded(tokenizer: str, end_id: int):
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in found:
-            for first, end in text_slices(batch.column(1)):
+            for first, end in text_slices(batch.column(1), 1 << 20):
                 ids, begins = encoder(tokenizer).encode(batch.column(1).slice(first, end - first))
                 ids = np.insert(ids, begins[1:], end_id)  # an end after each text
                 begins = begins + np.arange(len(begins))
