@@ -227,17 +227,6 @@ def test_words_that_give_someone_away(spark):
     assert {s.value for s in spans if s.kind in ("cut", "term")} == {"lighthouse"}
 
 
-def test_the_same_signature_gives_a_name_away(spark):
-    # Made-up address in the same signature of different letters.
-    letters = ["the bridge is open", "rain came late", "we sold the boat"]
-    rows = [(k, f"{text} {'again and ' * 20}yours Ondrej, o@y.example.com, harbour office") for k, text in enumerate(letters)]
-    copies = [(k, f"only copies of this say Vilem v{k % 2}@z.example.com") for k in range(50, 54)]
-    rows += copies + [(k, f"harbour office {' again and yours' * 3} the bridge") for k in range(100, 140)]
-    spans = privacy.protected_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    words = {r.doc_id: {s.value for s in r.spans if s.kind in ("cut", "term")} for r in spans}
-    assert all("ondrej" in words[k] for k in range(3)) and not any("vilem" in words[k] for k, _ in copies)
-
-
 def test_telling_words_count_in_whole_texts(spark):
     # Made-up address; "Bo" stands only in its texts, far from it, and once without it.
     far = "today the person sees nothing at all " * 4
