@@ -235,6 +235,38 @@ def test_telling_words_count_in_whole_texts(spark):
     assert {r.doc_id: [(s.start, s.end) for s in r.spans if s.value == "bo"] for r in found} == {0: [(0, 2)], 1: [(0, 2)], 5: [(len(far), len(far) + 2)]}
 
 
+def test_a_name_in_a_signature_gives_its_address_away(spark):
+    # Made-up people, messages and addresses.
+    signature = "Kind regards from all of us here at the old harbour office, yours Quillfeather, reach me at q@office.example any time at all, day or night"
+    rows = [(k, f"note {k} on {subject}. {signature}") for k, subject in enumerate("tides ropes lamps nets sails decks".split())]
+    rows += [(100 + k, f"plain words of all kinds, regards from the old office, number {k}") for k in range(40)]
+    found = {r.doc_id: r.spans for r in privacy.protected_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("quillfeather" in {s.value for s in found[k]} for k in range(6))
+    copies = [(k, signature) for k in range(6)] + rows[6:]
+    found = privacy.protected_spans(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert all({s.kind for s in r.spans} <= {"email"} for r in found)
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, docs):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    folder = data_dir("sf0.001")
+    odd = spark.createDataFrame([(-1, None, "a"), (-2, "", None), (-3, "the same few words twice over", "a"), (-3, "the same few words twice over", "a")],
+                                "doc_id long, text string, source string")
+    rows = docs.select("doc_id", "text", "source").limit(300).union(odd)
+    names = ("score", "predicted", "held_out", "quality", "size", "taken", "target", "source_size")
+    own = F.concat(F.lit("own "), F.col("doc_id").cast("string"))
+    rows = rows.select("*", *(own.alias(n) for n in names))
+    seen = rows
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        seen = stage(spark, seen, folder)
+        assert seen.columns == rows.columns, name
+        found = seen.collect()
+        assert found and all(r[n] == (None if r.doc_id is None else f"own {r.doc_id}") for r in found for n in names), name
+        ids = {r.doc_id for r in found}
+        assert -3 in ids or name == "source mix"
+        assert ({-1, -2} <= ids) == (name != "source mix")
+
+
 def test_network_gradients():
     rng = np.random.default_rng(0)
     x, real, label = rng.standard_normal((5, 3, 4)).astype(np.float32), np.ones((5, 4), bool), np.array([0, 1, 1, 0], np.float32)

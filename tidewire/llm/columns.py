@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewire.llm.words import text_slices
@@ -33,3 +34,14 @@ def with_text_columns(df: DataFrame, fields: str, compute: Callable[[pa.Array],
 
     return (df.select(*(df[f"`{n}`"] for n in names), df[column].alias("_text_read"))
             .mapInArrow(batches, StructType([*kept, *added.fields])))
+
+
+def packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns `needed` and the text; `_row` keeps all columns but the text, so that no computed column replaces one of them."""
+    row = F.struct(*(docs[f"`{n}`"] for n in docs.columns if n != "text"))
+    return docs.select(*needed, "text", row.alias("_row"))
+
+
+def unpacked(df: DataFrame, names: list[str]) -> DataFrame:
+    """The columns `names` of the documents that packed() was given."""
+    return df.select(*(df["text"] if n == "text" else df["_row"][n].alias(n) for n in names))

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.columns import with_text_columns
+from tidewire.llm.columns import packed, unpacked, with_text_columns
 from tidewire.llm.storage import running_total, stored
 from tidewire.llm.traits import byte_counts, letter_share
 
@@ -113,5 +113,6 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_co
     """
     plan = mix_plan(stored(measured(docs.select("doc_id", "source", "text"), drop_text=True)), weights, most_copies, seed)
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    return (take(measured(docs), plan, seed).withColumn("_copies", copies).filter("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    taken = (take(measured(packed(docs, "doc_id", "source")), plan, seed).withColumn("_copies", copies).filter("_copies > 0")
+             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))))
+    return unpacked(taken, docs.columns)

@@ -27,8 +27,6 @@ PATTERNS = {
 }
 _WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]++"
 _NO_WORD = r"[\x00-\x40\x5B-\x60\x7B-\x7F]++"
-#: Characters on each side of personal data that tell copies of a text from other texts.
-NEARBY = 60
 GENERALISE, REMOVE = 0.8, 0.95
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
@@ -79,13 +77,19 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _entities(found: DataFrame) -> DataFrame:
-    """key, entity and context for each entity of each document; context names the characters around it."""
+    """key, entity and context for each entity of each document; context names the text without its personal data."""
     span, text = F.col("span"), F.col("text")
-    begin = F.greatest(span["start"] - NEARBY, F.lit(0))
+    spans = F.array_sort(F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+
+    def add(done: Column, s: Column) -> Column:
+        gap = text.substr(done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.xxhash64(done["hash"], gap).alias("hash"))
+
+    around = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit(0).cast("long").alias("hash")), add,
+                         lambda done: F.xxhash64(done["hash"], text.substr(done["at"] + 1, F.length(text))))
     value = F.when(span["kind"].isin("card", "phone"), F.regexp_replace(span["value"], "[^0-9]", "")).otherwise(F.lower(span["value"]))
-    around = F.xxhash64(text.substr(begin + 1, span["start"] - begin), text.substr(span["end"] + 1, F.lit(NEARBY)))
-    return (found.filter(F.size("base") > 0).select("key", "text", F.explode("base").alias("span"))
-            .select("key", F.concat_ws(":", span["kind"], value).alias("entity"), around.alias("context"))
+    return (found.filter(F.size("base") > 0).select("key", around.alias("context"), F.explode("base").alias("span"))
+            .select("key", F.concat_ws(":", span["kind"], value).alias("entity"), "context")
             .groupBy("key", "entity").agg(F.min("context").alias("context")))
 
 
@@ -105,8 +109,8 @@ def disclosures(docs: DataFrame, found: DataFrame, entities: DataFrame) -> DataF
 
     With documents as events, this is the pointwise mutual information of word and entity
     over the information content of the entity. Every word that occurs only once would reveal all
-    of what is in its document, so word and entity must meet in two documents, with different
-    surroundings of the entity: copies of a document prove nothing.
+    of what is in its document, so word and entity must meet in two documents that differ in more
+    than their personal data: copies of a document prove nothing.
     """
     repeats = F.min("context") < F.max("context")
     known = stored(entities.groupBy("entity").agg(F.count("*").alias("with_entity"), repeats.alias("repeats")).filter("repeats").drop("repeats"))
