@@ -1,7 +1,9 @@
 """From raw documents to token files: the steps that prepare a training corpus, in order.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame, which is written as Parquet
-and read again for the next stage. All but the last return the columns of documents.
+and read again for the next stage. All but the last return the columns of documents, whatever further ones these have.
+Null and empty texts are clean and like no other text, so they pass the first three stages; the mix leaves them out, since
+they have no words. Of repeated rows one stays. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.llm import decontamination, jaccard, mixing, token_files, toxicity
+from tidewire.llm.columns import packed, unpacked
 from tidewire.llm.jobs import tokenizer_file
 from tidewire.llm.storage import stored, table
 from tidewire.sinks.fs import work_root
@@ -16,8 +19,8 @@ from tidewire.sinks.fs import work_root
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that aren't found toxic."""
-    scored = toxicity.toxicity_scores(docs, table(spark, tables_dir, "labels"), keep=True)
-    return scored.filter("predicted = 0").select(*docs.columns)
+    scored = toxicity.toxicity_scores(packed(docs, "doc_id"), table(spark, tables_dir, "labels"), keep=True)
+    return unpacked(scored.filter("predicted = 0"), docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
