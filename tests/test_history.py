@@ -13,8 +13,10 @@ from tidewire.functions import parse_lenient_instant
 from tidewire.operators import categories, history, maintenance
 from tidewire.operators.ingest import distinct_messages
 from tidewire.plans import stored_jobs, stream_jobs
-from tidewire.plans.common import table_path, topic_as_of
-from tidewire.streaming import recovery
+from tidewire.plans.common import dictionary, table_path, topic_as_of
+from tidewire.sinks import fs
+from tidewire.sources import read_messages
+from tidewire.streaming import alerts, recovery
 from tidewire.streaming.ingest_job import read_rejected
 
 IDS = [f"00000000-0000-0000-0000-00000000000{k}" for k in range(8)]
@@ -139,3 +141,41 @@ def test_hot_compaction_keeps_later_batches(spark, odd):
     assert [r.title for r in maintenance.hot_view(store).where("title = 'later'").collect()] == ["later"]
     maintenance.fold_hot(store)
     assert maintenance.hot_view(store).where("title = 'later'").count() == 1
+
+
+def test_published_changes_turn_the_old_table_into_the_new(spark):
+    def table(*rows):
+        made = [dict.fromkeys(schemas.HOT_COLUMNS) | {"id": i, "title": t, "tags": tags} for i, t, tags in rows]
+        return spark.createDataFrame([tuple(r[c] for c in schemas.HOT_COLUMNS) for r in made], schemas.HOT)
+
+    before = table(("same", None, []), ("gone", "t", None), ("null", "t", None), ("tags", "t", None), ("case", "t", ["a"]))
+    after = table(("same", None, []), ("new", None, None), ("null", None, None), ("tags", "t", []), ("case", "T", ["a"]))
+    changes = history.hot_changes(before, after)
+    assert {r.id: r.change for r in changes.collect()} == {"gone": "delete", "new": "insert", "null": "update", "tags": "update", "case": "update"}
+    kept = before.join(changes, "id", "left_anti").unionByName(changes.where("change <> 'delete'").drop("change"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, after.collect()))
+    assert history.hot_changes(after, after).count() == 0
+    sent = {r.key: r.value for r in history.change_messages(changes).collect()}
+    assert sent["gone"] is None and '"title":"T"' in sent["case"] and '"title":null' in sent["null"]
+
+
+def test_registered_changes_rebuild_the_refreshed_table(spark, odd):
+    changes = stream_jobs.publish_hot_changes(spark, odd)
+    before = spark.read.parquet(table_path(odd, "hot_articles"))
+    kept = before.join(changes, "id", "left_anti").select("id").union(changes.where("change <> 'delete'").select("id"))
+    after = stream_jobs.hot_table_refresh(spark, odd)
+    assert {r.id for r in kept.collect()} == {r.id for r in after.collect()}
+    assert changes.count() == changes.select("id").distinct().count() > 0
+
+
+def test_alerts_are_raised_once_across_batches_and_restarts(spark, odd):
+    messages = read_messages(spark, table_path(odd, "news_messages"))
+    as_of, topics = topic_as_of(spark, odd), dictionary(spark, odd)
+    expected = {(r.id, r.topic) for r in alerts.topic_alerts(messages, topics, as_of).collect()}
+    root = fs.work_root(spark)
+    parts = messages.withColumn("_part", F.pmod(F.xxhash64("offset"), F.lit(3)))
+    for part in range(3):
+        parts.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        messages.limit(20).coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        found = alerts.run_topic_alerts(spark, f"{root}/topic", topics, root, as_of, max_files_per_trigger=1).collect()
+    assert expected and sorted((r.id, r.topic) for r in found) == sorted(expected)

@@ -65,6 +65,17 @@ def test_instants_ignore_the_session_zone(spark):
     ("{'id':'q'}", "ok", {"id": "q"}),
     ('{"id":"a","tags":', "corrupt", {"id": None}),
     ("junk", "corrupt", {"id": None}),
+    ('{"id":"a"} xyz', "corrupt", {"id": None}),
+    ('{"id":"a"}{"id":"b"}', "corrupt", {"id": None}),
+    ('{"id":"a"},{"id":"b"}', "corrupt", {"id": None}),
+    ('{"id":"a"}]', "corrupt", {"id": None}),
+    (' {"id":"a"}\n', "ok", {"id": "a"}),
+    ("null", "corrupt", {"id": None}),
+    ("5", "corrupt", {"id": None}),
+    ("{}", "ok", {"id": None}),
+    (" ", "corrupt", {"id": None}),
+    ('{"id":1.50,"title":1e3,"url":-0.10,"author":"1.5","category":12}', "ok",
+     {"id": "1.50", "title": "1e3", "url": "-0.10", "author": "1.5", "category": "12"}),
     ('[{"id":"a"}]', "corrupt", {"id": None}),
     ("null", "corrupt", {"id": None}),
     ("   ", "corrupt", {"id": None}),

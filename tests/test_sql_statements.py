@@ -45,6 +45,10 @@ JOBS = {
     "entity_mentions_top_k": enrich_jobs.entity_mentions_top_k,
     "sentiment_by_source_daily": enrich_jobs.sentiment_by_source_daily,
     "topic_daily_counts": enrich_jobs.topic_daily_counts,
+    "trending_entities": enrich_jobs.trending_entities,
+    "suggest_topic_words": enrich_jobs.suggest_topic_words,
+    "search_articles": enrich_jobs.search_articles,
+    "outlet_outages": ingest_jobs.outlet_outages,
 }
 APPROXIMATE = {"approx_distinct_authors_daily"}
 

@@ -65,3 +65,22 @@ def reconcile(stored: DataFrame, hot: DataFrame, as_of, hot_days: int = 7) -> Da
     status = (F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra")
               .when(F.size("_differing") > 0, "different").otherwise("same"))
     return both.select("id", status.alias("status"), F.when(status == "different", F.col("_differing")).otherwise(empty).alias("differing"))
+
+
+def hot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per id that was added, removed or altered between two states of the hot table.
+
+    ``change`` is `insert`, `update` or `delete`; the other columns hold the new row, null for a delete.
+    Text is compared exactly, and null equals only null.
+    """
+    rest = [c for c in schemas.HOT_COLUMNS if c != "id"]
+    old, new = (df.select("id", F.struct(*rest).alias(name)) for df, name in ((before, "old"), (after, "new")))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return (old.join(new, "id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("id", change.alias("change"), *(F.col(f"new.{c}").alias(c) for c in rest)))
+
+
+def change_messages(changes: DataFrame) -> DataFrame:
+    """Changes as messages (key, value) for a topic that is compacted by id: the new row as JSON, null for a delete."""
+    row = F.to_json(F.struct("id", *(c for c in changes.columns if c not in ("id", "change"))), {"ignoreNullFields": "false"})
+    return changes.select(F.col("id").alias("key"), F.when(F.col("change") != "delete", row).alias("value"))

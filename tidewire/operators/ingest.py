@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewire import schemas
 from tidewire.functions import (
@@ -36,8 +37,12 @@ def parse_articles(decoded: DataFrame) -> DataFrame:
 
     Parsing is permissive: a missing field or JSON null gives null, unknown
     fields are ignored, and a non-string value arrives as its compact JSON
-    text.  ``empty`` marks a null or empty value, ``corrupt`` anything that
-    is not a JSON object.
+    text, a number as it was written.  ``empty`` marks a null or empty value,
+    ``corrupt`` anything that is not exactly one JSON object.
+
+    The parser stops where a value ends, whatever follows.  So the text is
+    parsed as the first of two array elements: with anything after its
+    object, the array is broken or has another length.
 
     The per-status counts are recorded as observed metrics (named
     ``parse_articles_<token>``, visible to query listeners and in streaming
@@ -45,23 +50,28 @@ def parse_articles(decoded: DataFrame) -> DataFrame:
     filters on parsed fields beneath the parser, which would parse every
     value twice.
     """
-    data = F.from_json("value", schemas.WIRE, {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
-                                                "mode": "PERMISSIVE"})
-    parsed = decoded.select("key", "partition", "offset", "timestamp", "value", data.alias("_j"))
+    both = F.from_json(F.concat(F.lit("["), "value", F.lit(",{}]")), T.ArrayType(schemas.WIRE), {"mode": "PERMISSIVE"})
+    parsed = decoded.select("key", "partition", "offset", "timestamp", "value", both.alias("_both"))
     status = (F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit("empty"))
-              .when(F.col("_j").isNull() | F.col(f"_j.{schemas.CORRUPT_COLUMN}").isNotNull(),
-                    F.lit("corrupt"))
-              .otherwise(F.lit("ok")))
+              .when((F.size("_both") == 2) & F.col("_both")[0].isNotNull(), F.lit("ok"))
+              .otherwise(F.lit("corrupt")))
     parsed = parsed.withColumn("parse_status", status).observe(
         f"parse_articles_{uuid.uuid4().hex[:12]}",
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("parse_status") == "corrupt").alias("corrupt"),
         F.count_if(F.col("parse_status") == "empty").alias("empty"))
     ok = F.col("parse_status") == "ok"
-    fields = [F.when(ok, F.col(f"_j.{n}")).alias(n) for n in schemas.WIRE_FIELDS]
+    fields = [F.when(ok, _as_written(F.col("_both")[0][n], n)).alias(n) for n in schemas.WIRE_FIELDS]
     return parsed.select("key", "partition", "offset", "timestamp", *fields, "parse_status", "value")
 
 
+def _as_written(parsed: Column, name: str) -> Column:
+    """The parser rewrites fractions (1.50 becomes 1.5): take such a number from the message text."""
+    written = F.regexp_extract("value", rf"""["']{name}["']\s*:\s*(-?[0-9][0-9.eE+-]*)""", 1)
+    same = written.try_cast("double") == parsed.try_cast("double")
+    return F.when(parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & same, written).otherwise(parsed)
+
+
 def coerce_article_types(parsed: DataFrame) -> DataFrame:
     """Typed fields: normalised ids, UTC instants and tag lists; ``published_text`` keeps the text."""
     return parsed.select(

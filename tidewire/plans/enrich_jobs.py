@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.operators import enrich, reports
+from tidewire.operators import enrich, reports, search, trends
 from tidewire.operators.keyed import upsert_latest
 from tidewire.plans.common import dictionary, history, hot, lexicon
 from tidewire.settings import Enrichment
@@ -69,3 +69,20 @@ def topic_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = hot(spark, tables_dir)
     topics = enrich.assign_topics(rows, dictionary(spark, tables_dir), key=("id", "published"))
     return reports.topic_daily_counts(topics)
+
+
+def trending_entities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per publication day, the ``k`` named phrases that gained the most coverage."""
+    return trends.trending_entities(hot(spark, tables_dir), k)
+
+
+def suggest_topic_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Per topic, the ``k`` most telling words that the dictionary lacks."""
+    return trends.suggest_topic_words(hot(spark, tables_dir), dictionary(spark, tables_dir), k)
+
+
+def search_articles(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Index the hot table, then answer one saved search per topic of the dictionary from the index."""
+    path = fs.work_root(spark)
+    search.write_index(hot(spark, tables_dir), path)
+    return search.search(spark, path, dictionary(spark, tables_dir).withColumnRenamed("topic", "search"), k)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire import schemas
-from tidewire.operators import ingest, reports, routing
+from tidewire.operators import ingest, reports, routing, trends
 from tidewire.operators.keyed import MESSAGE_ARRIVAL, latest_per_key
 from tidewire.plans.common import messages, topic_as_of
 from tidewire.sinks import fs
@@ -157,3 +157,8 @@ def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = ingest.valid_rows(_typed(spark, tables_dir, as_of))
     current = latest_per_key(valid.select("id", "tags", *MESSAGE_ARRIVAL), "id", MESSAGE_ARRIVAL)
     return reports.tag_counts(current)
+
+
+def outlet_outages(spark: SparkSession, tables_dir: str, as_of=None, factor: float = 10) -> DataFrame:
+    """Periods in which an outlet's feed was silent for far longer than is usual for it."""
+    return trends.outlet_outages(messages(spark, tables_dir), topic_as_of(spark, tables_dir, as_of), factor)

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewire import schemas
-from tidewire.operators import enrich, maintenance
-from tidewire.plans.common import HISTORY, HOT, MESSAGES, table_path, topic_as_of
+from tidewire.operators import enrich, history, maintenance
+from tidewire.plans.common import HISTORY, HOT, MESSAGES, dictionary, hot, table_path, topic_as_of
 from tidewire.settings import DEFAULT, Retention, Settings
 from tidewire.sinks import fs
-from tidewire.streaming import aggregates, recovery
+from tidewire.streaming import aggregates, alerts, recovery
 from tidewire.streaming.ingest_job import IngestJob, IngestTables, read_metrics, run_ingest
 
 
@@ -48,7 +48,7 @@ def enriched_stream_features(spark: SparkSession, tables_dir: str, as_of=None) -
 
 
 def _enrichment(spark: SparkSession, tables_dir: str) -> enrich.StreamEnrichment:
-    from tidewire.plans.common import dictionary, lexicon
+    from tidewire.plans.common import lexicon
     from tidewire.plans.enrich_jobs import keyword_document_frequency
 
     return enrich.StreamEnrichment(lexicon(spark, tables_dir), dictionary(spark, tables_dir),
@@ -105,6 +105,23 @@ def hot_table_refresh(spark: SparkSession, tables_dir: str, as_of=None, hot_days
     return maintenance.hot_view(run.tables.hot)
 
 
+def publish_hot_changes(spark: SparkSession, tables_dir: str, as_of=None, hot_days: int = 7) -> DataFrame:
+    """Refresh the hot table from the stream, and write what changed as rows and as messages keyed by id."""
+    after = hot_table_refresh(spark, tables_dir, as_of, hot_days)
+    root = fs.work_root(spark)
+    changes = history.hot_changes(hot(spark, tables_dir), after)
+    changes.write.parquet(f"{root}/changes")
+    written = spark.read.schema(changes.schema).parquet(f"{root}/changes")
+    history.change_messages(written).write.parquet(f"{root}/messages")
+    return written
+
+
+def topic_alerts(spark: SparkSession, tables_dir: str, as_of=None, hot_days: int = 7) -> DataFrame:
+    """One alert per hot article and topic, appended by a checkpointed stream over the topic."""
+    return alerts.run_topic_alerts(spark, table_path(tables_dir, MESSAGES), dictionary(spark, tables_dir), fs.work_root(spark),
+                                   topic_as_of(spark, tables_dir, as_of), hot_days)
+
+
 def stream_keywords_fixed_df(spark: SparkSession, tables_dir: str, df_table: str | None = None) -> DataFrame:
     """Keywords of every distinct valid streamed message against a fixed frequency table."""
     from tidewire.plans.enrich_jobs import keyword_document_frequency

@@ -22,9 +22,7 @@ WIRE_FIELDS = (
     "id", "title", "description", "author", "url", "published",
     "category", "language", "tags", "processing_timestamp",
 )
-CORRUPT_COLUMN = "_corrupt_record"
-WIRE = T.StructType([T.StructField(n, S) for n in WIRE_FIELDS]
-                    + [T.StructField(CORRUPT_COLUMN, S)])
+WIRE = T.StructType([T.StructField(n, S) for n in WIRE_FIELDS])
 
 # The keyed hot table, one row per id.
 HOT = T.StructType([
