@@ -99,7 +99,9 @@ def test_a_second_withdrawal_changes_nothing(spark, root):
     cold, archive = SegmentLog(spark, f"{root}/cold"), SegmentLog(spark, f"{root}/archive")
     cold.write(history(spark, tables_dir), "0")
     first = maintenance.withdraw_outlet("wirecentral", hot, analytics, cold, archive)
-    names = [fs.list_names(spark, f"{root}/{d}") for d in ("hot/_snapshots", "a/_snapshots", "cold/_log")]
+    logs = [f"cold/_log/{d}" for d in fs.list_names(spark, f"{root}/cold/_log")]
+    assert logs
+    names = [fs.list_names(spark, f"{root}/{d}") for d in ("hot/_snapshots", "a/_snapshots", "cold/_log", *logs)]
     again = maintenance.withdraw_outlet("wirecentral", hot, analytics, cold, archive)
     assert {k: (0, left) for k, (_, left) in first.items()} == again and first["archive"] == (0, 0)
-    assert names == [fs.list_names(spark, f"{root}/{d}") for d in ("hot/_snapshots", "a/_snapshots", "cold/_log")]
+    assert names == [fs.list_names(spark, f"{root}/{d}") for d in ("hot/_snapshots", "a/_snapshots", "cold/_log", *logs)]

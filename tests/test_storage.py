@@ -13,8 +13,10 @@ from tidewire import schemas
 from tidewire.operators import maintenance
 from tidewire.plans import storage_jobs, stored_jobs
 from tidewire.plans.common import stored_as_of, table_path
+from tidewire.sinks import fs
 from tidewire.sinks.files import AVRO, ensure_table
-from tidewire.sinks.store import ArticleStore
+from tidewire.sinks.segments import SegmentLog
+from tidewire.sinks.store import ArticleStore, batch_key
 
 UTC = dt.timezone.utc
 
@@ -175,3 +177,26 @@ def test_bounded_redelivery_state_still_drops_prompt_copies(spark):
                as_of=topic_as_of(spark, tables_dir), redelivery_window="2 days")
     stored = tables.analytics.read_batches()
     assert stored.groupBy("kafka_partition", "kafka_offset").count().where("count > 1").count() == 0
+
+
+def test_summary_reads_and_marker_lookups_do_not_grow(spark, tmp_path, monkeypatch):
+    summaries = maintenance.SummaryTable(spark, f"{tmp_path}/summary")
+    plans = []
+    for day in range(1, 5):
+        date = dt.date(2026, 1, day)
+        row = (date, "tech", day, 1, 1, None, None)
+        summaries.write(spark.createDataFrame([row], schemas.DAILY_SUMMARY), date, date)
+        plans.append(summaries.read()._jdf.queryExecution().optimizedPlan().toString().count("Relation"))
+    assert plans == [1] * 4 and summaries.read().count() == 4
+    summaries.write(spark.createDataFrame([], schemas.DAILY_SUMMARY), dt.date(2026, 1, 2), dt.date(2026, 1, 3))
+    assert {r.rows for r in summaries.read().collect()} == {1, 4}
+
+    log = SegmentLog(spark, f"{tmp_path}/log")
+    for batch in (0, 998, 999, 1000, 2500):
+        assert log.write(spark.range(1), batch_key(batch)) and not log.write(spark.range(1), batch_key(batch))
+    assert log.keys() == [batch_key(b) for b in (0, 998, 999, 1000, 2500)]
+    assert log.last().key == batch_key(2500) and log.last(batch_key(1000)).key == batch_key(999) and log.last(batch_key(0)) is None
+    seen = []
+    listed = fs.list_names
+    monkeypatch.setattr(fs, "list_names", lambda session, folder: seen.append(listed(session, folder)) or seen[-1])
+    assert log.has(batch_key(2500)) and [len(names) for names in seen] == [1]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewire import schemas
-from tidewire.functions import as_date, cutoff, date_literal, iso_micros_text, previous_day, ts_literal
+from tidewire.functions import cutoff, date_literal, iso_micros_text, previous_day, ts_literal
 from tidewire.operators import reports
 from tidewire.operators.keyed import latest_per_key
 from tidewire.operators.routing import tier
@@ -292,36 +292,26 @@ def tier_lifecycle(store: ArticleStore, as_of, cold_path: str, archive_path: str
 class SummaryTable:
     """Per-day summaries where a rerun replaces the earlier output of its days.
 
-    Each run commits one segment covering a day range; for every day the
-    newest covering run supplies the rows.
+    The table has a few rows a day, so each run writes it anew and readers scan one folder,
+    however many runs there were.
     """
 
+    KEY = "summary"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.log = SegmentLog(spark, root)
 
     def write(self, summary: DataFrame, first_day, last_day) -> None:
-        run = len(fs.list_names(self.spark, self.log.log_dir)) + 1
-        key = f"{run:06d}_{as_date(first_day).isoformat()}_{as_date(last_day).isoformat()}"
-        self.log.write(summary.select(*schemas.DAILY_SUMMARY.fieldNames()), key, replace=True)
+        other = self.read().where(~F.col("published_date").between(date_literal(first_day), date_literal(last_day)))
+        table = other.unionByName(summary.select(*schemas.DAILY_SUMMARY.fieldNames()))
+        self.log.write(table.repartition("published_date"), self.KEY, replace=True)
 
     def read(self) -> DataFrame:
-        segments = sorted(self.log.committed().values(), key=lambda s: s.key, reverse=True)
-        parts, claimed = [], []
-        for seg in segments:
-            _, first, last = seg.key.split("_")
-            df = self.spark.read.schema(schemas.DAILY_SUMMARY).parquet(seg.path)
-            cond = F.col("published_date").between(date_literal(first), date_literal(last))
-            for a, b in claimed:
-                cond = cond & ~F.col("published_date").between(date_literal(a), date_literal(b))
-            parts.append(df.where(cond))
-            claimed.append((first, last))
-        if not parts:
+        current = self.log.find(self.KEY)
+        if current is None:
             return self.spark.createDataFrame([], schemas.DAILY_SUMMARY)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.spark.read.schema(schemas.DAILY_SUMMARY).parquet(current.path)
 
 
 def summarize_days(stored: DataFrame, first_day, last_day) -> DataFrame:

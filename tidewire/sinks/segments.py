@@ -3,7 +3,8 @@
 Each write goes to a new folder ``data/seg=<name>`` and is then committed by creating a small
 marker file named after it.  Readers see only committed folders, so a job that
 dies half-way leaves nothing visible, and nothing is ever deleted or
-overwritten in place.  A key is a micro-batch id or a day:
+overwritten in place.  Markers lie in one folder for each thousand keys, so looking one key
+up costs the same however many are committed.  A key is a micro-batch id or a day:
 
 * ``write(df, key)`` skips a key that is already committed, which makes a
   replayed micro-batch a no-op for the sinks it already reached;
@@ -40,24 +41,46 @@ class SegmentLog:
         self.log_dir = f"{self.root}/_log"
         self.data_dir = f"{self.root}/data"
 
-    def committed(self) -> dict[str, Segment]:
-        """The newest committed segment of every key."""
+    def _marker_dir(self, key: str) -> str:
+        return f"{self.log_dir}/{key[:-3] or 'short'}"
+
+    def _listed(self, marker_dir: str) -> dict[str, Segment]:
         newest: dict[str, Segment] = {}
-        for name in fs.list_names(self.spark, self.log_dir):
+        for name in fs.list_names(self.spark, marker_dir):
             key, seq, _ = name.split("~")
             seg = Segment(key, int(seq), f"{self.data_dir}/seg={name}")
             if key not in newest or seg.seq > newest[key].seq:
                 newest[key] = seg
         return newest
 
+    def committed(self) -> dict[str, Segment]:
+        """The newest committed segment of every key."""
+        found: dict[str, Segment] = {}
+        for folder in fs.list_names(self.spark, self.log_dir):
+            found |= self._listed(f"{self.log_dir}/{folder}")
+        return found
+
+    def find(self, key: str) -> Segment | None:
+        """The newest committed segment of one key."""
+        return self._listed(self._marker_dir(key)).get(key)
+
+    def last(self, before: str | None = None) -> Segment | None:
+        """The segment with the greatest key (below ``before``), for keys of equal length."""
+        for folder in reversed(fs.list_names(self.spark, self.log_dir)):
+            if before is None or folder <= before:
+                found = [s for s in self._listed(f"{self.log_dir}/{folder}").values() if before is None or s.key < before]
+                if found:
+                    return max(found, key=lambda s: s.key)
+        return None
+
     def has(self, key: str) -> bool:
-        return key in self.committed()
+        return self.find(key) is not None
 
     def write(self, df: DataFrame, key: str, *, replace: bool = False,
               partition_by: tuple[str, ...] = (), fmt: str = "parquet",
               options: dict | None = None) -> bool:
         """Write and commit one segment; False when the key was already committed."""
-        current = self.committed().get(key)
+        current = self.find(key)
         if current is not None and not replace:
             return False
         name = f"{key}~{(current.seq if current else 0) + 1:06d}~{fs.token()}"
@@ -66,7 +89,7 @@ class SegmentLog:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.data_dir}/seg={name}")
-        if not fs.create_marker(self.spark, f"{self.log_dir}/{name}"):
+        if not fs.create_marker(self.spark, f"{self._marker_dir(key)}/{name}"):
             raise RuntimeError(f"segment {name} was committed twice")
         return True
 

@@ -34,10 +34,10 @@ class ResultTable:
         self.schema = schema
 
     def latest(self, before: str | None = None) -> DataFrame:
-        keys = [k for k in self.log.keys() if before is None or k < before]
-        if not keys:
+        last = self.log.last(before)
+        if last is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.log.committed()[keys[-1]].path)
+        return self.spark.read.schema(self.schema).parquet(last.path)
 
     def fold(self, deltas: DataFrame, batch_id: int, keys: list[str], merge) -> None:
         key = batch_key(batch_id)

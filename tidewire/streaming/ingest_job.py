@@ -120,7 +120,7 @@ class IngestJob:
 
     def _with_features(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Analytics rows with the features that were written for their batch."""
-        path = self.tables.features.committed()[batch_key(batch_id)].path
+        path = self.tables.features.find(batch_key(batch_id)).path
         features = self.spark.read.schema(schemas.FEATURES).parquet(path).select(
             F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
             *[f.name for f in schemas.FEATURE_FIELDS])
