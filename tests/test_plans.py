@@ -37,7 +37,7 @@ def test_batch_jobs_stay_in_the_jvm(spark, job):
                                  ingest_jobs.hot_filter])
 def test_each_message_is_parsed_once(spark, job):
     plan = executed(job(spark, data_dir("sf0.001")))
-    assert plan.count("from_json(StructField(id,") == 1, plan
+    assert plan.count("from_json(ArrayType(StructType(StructField(id,") == 1, plan
 
 
 def test_latest_row_is_combined_before_the_shuffle(spark):
