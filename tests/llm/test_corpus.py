@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidewire.llm import decontamination, jaccard, jobs, mixing, neighbours, privacy, quality, sharding, token_counts, token_files, toxicity
+from tidewire.llm import decontamination, jaccard, jobs, mixing, neighbours, privacy, quality, recurrent, sharding, token_counts, token_files, toxicity
 from tidewire.llm.recurrent import Network
 from tidewire.sinks import fs
 
@@ -283,6 +283,35 @@ def test_network_gradients():
         assert grad[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-2, abs=2e-3)
 
 
+def test_network_gradients_of_learned_vectors():
+    rng = np.random.default_rng(1)
+    network = Network(3 + 2 * recurrent.VECTOR, 2, words=3, runs=5)
+    for table in ("words", "runs"):
+        network.weights[table][1:] = rng.standard_normal(network.weights[table][1:].shape)
+    network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
+    spelled = recurrent.Spelled(np.array([0, 1, 2]), np.array([1, 2, 2, 3, 4, 0]), np.array([0, 1, 4]))
+    x, real = rng.standard_normal((4, 3, 5)), np.arange(4)[:, None] < np.array([4, 1, 2, 3, 4])
+    rest = real, np.array([1, 0, 1, 0, 1.0]), spelled, rng.integers(0, 3, (4, 5))
+    _, grad = network.gradients(x, *rest)
+    for table, row in (("words", 1), ("words", 2), ("runs", 2), ("runs", 4), ("runs", 0)):
+        losses = []
+        for step in (1e-3, -2e-3):
+            network.weights[table][row, 1] += step
+            losses.append(network.gradients(x, *rest)[0])
+        network.weights[table][row, 1] += 1e-3
+        assert grad[table][row, 1] == pytest.approx((losses[0] - losses[1]) / 2e-3, abs=2e-4)
+    assert np.abs(grad["runs"]).max() > 1e-3 and not grad["words"][0].any()
+
+
+def test_full_neighbour_lists_grow():
+    close = np.ones((40, 8)) + np.random.default_rng(2).standard_normal((40, 8)) / 50
+    rows = pa.table({"node": range(40), "component": range(40), "embedding": list(close)})
+    for room in (8, 16, 32):
+        found = neighbours._nearest(room, 0.9)(rows)
+        assert collections.Counter(found["node"].to_pylist()) == dict.fromkeys(range(40), room)
+    assert len(neighbours._nearest(32, 1.1)(rows)) == 40 * neighbours.NEIGHBOURS  # none of them links, so no list is full
+
+
 @pytest.mark.parametrize("scores, label, least", [(toxicity.toxicity_scores, "toxic", 0.85), (quality.quality_scores, "quality", 0.95)])
 def test_held_out_accuracy(spark, scores, label, least):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.01')}/{t}.parquet") for t in ("documents", "labels"))

@@ -7,6 +7,7 @@ each round, and rounds go on until it finds the links complete.
 
 What links reach is one component. A vector keeps its nearest neighbours in other components
 besides those in its own, so a dense group never crowds out the links that lead away from it.
+A list that is full of links may lack others, so it has twice the room in the next round.
 In the end each component is compared exactly. Equal vectors count as one until then.
 """
 
@@ -38,34 +39,38 @@ def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
-def _nearest(rows: pa.Table) -> pa.Table:
-    """Each node's nearest ones among some rows (node, component, embedding), inside its component and outside."""
-    node, component, x = rows["node"].to_numpy(), rows["component"].to_numpy(), _units(rows["embedding"])
-    cosine, same = x @ x.T, component[:, None] == component
-    cosine[node[:, None] == node] = -2
-    k, found = min(NEIGHBOURS, len(node) - 1), []
-    for inside in (False, True):
-        among = np.where(same == inside, cosine, -2)
-        at = np.argpartition(-among, k - 1, 1)[:, :k] if k else np.zeros((len(node), 0), int)
-        near = np.take_along_axis(among, at, 1)
-        own = near > -2
-        found.append(pa.table({"node": np.repeat(node, own.sum(1)), "other": node[at][own], "cosine": near[own],
-                               "inside": np.full(own.sum(), inside)}))
-    return pa.concat_tables(found)
-
-
-def _compared(members: DataFrame, vectors: DataFrame) -> DataFrame:
+def _nearest(room: int, threshold: float):
+    def nearest(rows: pa.Table) -> pa.Table:
+        """Each node's nearest ones among some rows (node, component, embedding), inside its component and outside."""
+        node, component, x = rows["node"].to_numpy(), rows["component"].to_numpy(), _units(rows["embedding"])
+        cosine, same = x @ x.T, component[:, None] == component
+        cosine[node[:, None] == node] = -2
+        k, found = min(room, len(node) - 1), []
+        for inside in (False, True):
+            among = np.where(same == inside, cosine, -2)
+            at = np.argpartition(-among, k - 1, 1)[:, :k] if k else np.zeros((len(node), 0), int)
+            at = np.take_along_axis(at, np.argsort(-np.take_along_axis(among, at, 1), 1), 1)
+            near = np.take_along_axis(among, at, 1)
+            own = (near > -2) & ((np.arange(k) < NEIGHBOURS) | (near >= threshold))
+            found.append(pa.table({"node": np.repeat(node, own.sum(1)), "other": node[at][own], "cosine": near[own],
+                                   "inside": np.full(own.sum(), inside)}))
+        return pa.concat_tables(found)
+    return nearest
+
+
+def _compared(members: DataFrame, vectors: DataFrame, room: int, threshold: float) -> DataFrame:
     """Nearest neighbours within groups (group, node); a group over BLOCK is dealt into several at random."""
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     dealt = members.join(sizes, "group").select("node", F.xxhash64("group", F.pmod(F.xxhash64("node", "group"), "parts")).alias("group"))
-    return dealt.join(vectors, "node").groupBy("group").applyInArrow(_nearest, _EDGES)
+    return dealt.join(vectors, "node").groupBy("group").applyInArrow(_nearest(room, threshold), _EDGES)
 
 
-def _best(edges: DataFrame) -> DataFrame:
-    """The nearest neighbours of each node inside its component and outside, once each."""
+def _best(edges: DataFrame, room: int, threshold: float) -> DataFrame:
+    """The nearest neighbours of each node inside its component and outside, once each: up to `room` links, or else NEIGHBOURS."""
     order = Window.partitionBy("node", "inside").orderBy(F.col("cosine").desc(), "other")
     edges = edges.groupBy("node", "other", "inside").agg(F.max("cosine").alias("cosine")).select("node", "other", "cosine", "inside")
-    return stored(edges.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= NEIGHBOURS).drop("_rank"))
+    kept = (F.col("_rank") <= NEIGHBOURS) | ((F.col("cosine") >= threshold) & (F.col("_rank") <= room))
+    return stored(edges.withColumn("_rank", F.row_number().over(order)).filter(kept).drop("_rank"))
 
 
 def _random_groups(vectors: DataFrame, count: int, turn: int) -> DataFrame:
@@ -88,11 +93,11 @@ def _random_groups(vectors: DataFrame, count: int, turn: int) -> DataFrame:
     return own.select(F.xxhash64("group", "size", F.lit(turn)).alias("group"), "node")
 
 
-def _refined(graph: DataFrame, vectors: DataFrame) -> DataFrame:
+def _refined(graph: DataFrame, vectors: DataFrame, room: int, threshold: float) -> DataFrame:
     """The graph after each node's neighbours, and those that it is a neighbour of, were compared with each other."""
     around = (graph.select(F.col("node").alias("group"), F.col("other").alias("node"))
               .union(graph.select(F.col("other").alias("group"), "node")).union(graph.select(F.col("node").alias("group"), "node")).distinct())
-    return _best(graph.union(_compared(around, vectors)))
+    return _best(graph.union(_compared(around, vectors, room, threshold)), room, threshold)
 
 
 def _placed(rows: DataFrame, groups: DataFrame, node: str = "node", component: str = "component") -> DataFrame:
@@ -168,10 +173,11 @@ def _components(vectors: DataFrame, threshold: float) -> DataFrame:
     count, turn = vectors.count(), 0
     graph, groups = (vectors.sparkSession.createDataFrame([], names) for names in (_EDGES, "node long, component long"))
     while True:
+        lists = NEIGHBOURS << turn, threshold
         placed = _placed(vectors, groups)
         graph = _placed(_placed(graph, groups), groups, "other", "_there").withColumn("inside", F.col("component") == F.col("_there"))
-        met = _compared(_random_groups(vectors, count, turn), placed)
-        graph = _refined(_best(graph.select("node", "other", "cosine", "inside").union(met)), placed)
+        met = _compared(_random_groups(vectors, count, turn), placed, *lists)
+        graph = _refined(_best(graph.select("node", "other", "cosine", "inside").union(met), *lists), placed, *lists)
         links = graph.filter(F.col("cosine") >= threshold).select(F.col("node").alias("a"), F.col("other").alias("b"))
         groups = stored(components(links.union(groups)))
         if _audit(vectors, groups, threshold) >= RECALL:

@@ -1,9 +1,10 @@
 """Toxicity scores of whole texts from a recurrent network over overlapping windows of words.
 
-A word's inputs say how much its documents lean to toxic ones: once for the
-word itself and once for its characters, in runs of three with marks at the word's ends,
-so that words never seen before also count. A network (see recurrent.py)
-reads windows of words that overlap by half, and a text scores as its worst window.
+A network (see recurrent.py) reads windows of words that overlap by half, and a text scores as its worst window.
+It reads each word as a vector of its own, if the word is common enough to learn one, and as the vectors
+of its characters, in runs of three with marks at the word's ends, so that words never seen before also count.
+Both are learned with the network. Further inputs say how much the documents with the word, and with its
+runs, lean to toxic ones.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ from pyspark.sql import functions as F
 
 from tidewire.llm.columns import with_text_columns
 from tidewire.llm.labelled import held_out, lessons
-from tidewire.llm.recurrent import Network
+from tidewire.llm.recurrent import VECTOR, Network, Spelled, joined
 from tidewire.llm.words import MARKS, Words, hash_words, mixed, text_slices
 
 WINDOW, STEP = 48, 24
 WORD_SLOTS, RUN_SLOTS = 1 << 20, 1 << 17
+#: Learned vectors for runs of characters, and the labelled documents that a word needs for a vector of its own.
+RUN_VECTORS, COMMON = 1 << 13, 10
 #: Labelled documents of each class that the model is fitted on, at most.
 EXAMPLES = 1_500
 ROUNDS = 2
+#: Every so many labelled texts of a class, one is kept from the network, to turn its values into scores by.
+ASIDE = 5
 _INPUTS = 4
 _AT_ONCE = 4_096
 
@@ -49,13 +54,18 @@ def _lean(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> n
 
 @dataclass
 class Leanings:
-    """Tables by slot for words and for runs of characters."""
+    """Tables by slot for words and for runs of characters; `own` has the row of each word's learned vector, or 0."""
 
     words: np.ndarray
     runs: np.ndarray
+    own: np.ndarray
 
-    def inputs(self, words: Words) -> np.ndarray:
-        """(_INPUTS x words + 1); the last column is for steps without a word."""
+    def spelled(self, words: Words, which: np.ndarray) -> Spelled:
+        runs, firsts = _runs(words, which)
+        return Spelled(self.own[(words.hashes[which] % np.uint64(WORD_SLOTS)).astype(np.int64)], runs % RUN_VECTORS, firsts)
+
+    def inputs(self, words: Words, network: Network | None = None) -> np.ndarray:
+        """(inputs x words + 1), with the network's learned vectors if it is given; the last column is for steps without a word."""
         distinct, which, place = np.unique(words.hashes, return_index=True, return_inverse=True)
         out = np.zeros((_INPUTS, len(distinct) + 1), np.float32)
         if len(distinct):
@@ -66,6 +76,8 @@ class Leanings:
             out[1, :-1] = np.add.reduceat(found, firsts) / sizes
             out[2, :-1] = np.maximum.reduceat(found, firsts)
             out[3, :-1] = 1
+        if network:
+            out = np.concatenate([out, np.pad(network.vectors(self.spelled(words, which)), ((0, 0), (0, 1)))])
         return out[:, np.append(place, len(distinct))]
 
 
@@ -104,7 +116,7 @@ class ToxicityModel:
 
 
 def _window_logits(network: Network, leanings: Leanings, words: Words, text: np.ndarray, first: np.ndarray) -> np.ndarray:
-    inputs, out = leanings.inputs(words), np.zeros(len(text))
+    inputs, out = leanings.inputs(words, network), np.zeros(len(text))
     for k in range(0, len(text), _AT_ONCE):
         at, real = _sequences(words, text[k:k + _AT_ONCE], first[k:k + _AT_ONCE])
         out[k:k + _AT_ONCE] = network.logits(inputs[:, at].transpose(1, 0, 2), real)
@@ -112,13 +124,25 @@ def _window_logits(network: Network, leanings: Leanings, words: Words, text: np.
 
 
 def _calibrated(logits: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and level of a logistic curve through labelled values, by Newton's method with a small ridge."""
-    x = np.column_stack([logits, np.ones(len(logits))])
-    w = np.array([1.0, 0.0])
+    """Slope and level of a logistic curve through labelled values, by Newton's method with a small ridge.
+
+    The curve aims a little inside 0 and 1, so that it stays flat enough where the values part the labels fully.
+    """
+    x, scale = np.column_stack([logits, np.ones(len(logits))]), max(float(np.abs(logits).max()), 1.0)
+    x[:, 0] /= scale
+    aim = np.where(label > 0, 1 - 1 / (label.sum() + 2), 1 / ((1 - label).sum() + 2))
+
+    def loss(w: np.ndarray) -> float:
+        return float((np.logaddexp(0, x @ w) - aim * (x @ w)).sum() + 0.005 * w @ w)
+
+    w = np.zeros(2)
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), x.T @ (p - label) + 0.1 * (w - [1, 0]))
-    return max(float(w[0]), 0.05), float(w[1])
+        p = 1 / (1 + np.exp(-(x @ w)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (p - aim) + 0.01 * w)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
+        w = w - step
+    return max(float(w[0]), 0.05) / scale, float(w[1])
 
 
 def _features(words: Words, text: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +157,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel | None:
 
     Each text trains the network with one window: first that whose words lean most to toxic ones, then
     also that which the network so far finds worst. Each text's own share is taken out of the leanings that
-    its windows are read with, as new texts have none.
+    its windows are read with, as new texts have none. One text in ASIDE trains no network and shows what its values mean.
     """
     totals = np.bincount(toxic, minlength=2)
     if not totals.all():
@@ -144,21 +168,48 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel | None:
         for k in range(end - first):
             for counts, slots in zip(seen[toxic[first + k]], _features(words, k), strict=True):
                 counts[slots] += 1
+    common = seen[0][0] + seen[1][0] >= COMMON
+    vectors = np.where(common, np.cumsum(common), 0).astype(np.int32)
     tables = []  # leanings for clean texts, for toxic ones, and for new ones
     for own in ((0, 1), (1, 0), (0, 0)):
         tables.append(Leanings(*(_lean(np.maximum(t - own[0], 0), np.maximum(c - own[1], 0), totals[1], totals[0])
-                                 for t, c in zip(seen[1], seen[0], strict=True))))
-    network = Network(_INPUTS)
-    chosen = [_lessons(texts, toxic, tables, None)]
+                                 for t, c in zip(seen[1], seen[0], strict=True)), vectors))
+    network = Network(_INPUTS + 2 * VECTOR, words=int(common.sum()) + 1, runs=RUN_VECTORS)
+    chosen, aside = [_lessons(texts, toxic, tables, None)], np.zeros(len(toxic), bool)
+    for label in (0, 1):
+        aside[np.flatnonzero(toxic == label)[ASIDE - 1::ASIDE]] = True
     for _ in range(ROUNDS):
-        x, real, label = (np.concatenate(p, -1) for p in zip(*(c[:3] for c in chosen), strict=True))
-        network.train(x, real, label)
+        every = _joined(chosen)
+        own = ~aside[every.text]
+        network.train(every.x[..., own], every.real[:, own], every.label[own], every.spelled, every.words[:, own])
         chosen.append(_lessons(texts, toxic, tables, network))
-    return ToxicityModel(tables[2], network, *_calibrated(chosen[-1][3], chosen[-1][2]))
+    last = chosen[-1]
+    new = aside[last.text] if len(np.unique(last.label[aside[last.text]])) == 2 else np.full(len(last.text), True)
+    return ToxicityModel(tables[2], network, *_calibrated(last.bad[new], last.label[new]))
+
+
+@dataclass
+class Lessons:
+    """Windows to learn from: their inputs, the steps that they have, each step's word in `spelled`, label, how bad they look, and text."""
+
+    x: np.ndarray
+    real: np.ndarray
+    words: np.ndarray
+    label: np.ndarray
+    bad: np.ndarray
+    text: np.ndarray
+    spelled: Spelled
+
+
+def _joined(parts: list[Lessons]) -> Lessons:
+    before = np.cumsum([0] + [len(p.spelled.words) for p in parts])
+    return Lessons(*(np.concatenate([getattr(p, name) for p in parts], -1) for name in ("x", "real")),
+                   np.concatenate([p.words + b for p, b in zip(parts, before, strict=False)], -1),
+                   *(np.concatenate([getattr(p, name) for p in parts]) for name in ("label", "bad", "text")), joined([p.spelled for p in parts]))
 
 
-def _lessons(texts: pa.Array, toxic: np.ndarray, tables: list[Leanings], network: Network | None) -> tuple[np.ndarray, ...]:
-    """Each text's worst window, by the network or else by its words' leanings: inputs, steps, label, and how bad it is."""
+def _lessons(texts: pa.Array, toxic: np.ndarray, tables: list[Leanings], network: Network | None) -> Lessons:
+    """Each text's worst window, by the network or else by its words' leanings."""
     out = []
     for first, end in text_slices(texts):
         words = hash_words(texts.slice(first, end - first), MARKS)
@@ -172,8 +223,11 @@ def _lessons(texts: pa.Array, toxic: np.ndarray, tables: list[Leanings], network
                    else np.sort(np.maximum(inputs[0], inputs[2])[at], 0)[-3:].sum(0))
             order = np.lexsort((bad, mine))
             worst = order[np.append(mine[order][1:] != mine[order][:-1], True)[:len(order)]]
-            out.append((inputs[:, at[:, worst]].transpose(1, 0, 2), real[:, worst], np.full(len(worst), label, np.float32), bad[worst]))
-    return tuple(np.concatenate(p, -1) for p in zip(*out, strict=True))
+            at, real = at[:, worst], real[:, worst]
+            used, place = np.unique(np.where(real, at, at[0]), return_inverse=True)  # a window's first step always has a word
+            out.append(Lessons(inputs[:, at].transpose(1, 0, 2), real, place.reshape(at.shape), np.full(len(worst), label, np.float32),
+                               bad[worst], mine[worst] + first, tables[label].spelled(words, used)))
+    return _joined(out)
 
 
 def examples(docs: DataFrame, known: DataFrame, most: int = EXAMPLES) -> tuple[pa.Array, np.ndarray]:
