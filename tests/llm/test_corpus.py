@@ -285,7 +285,7 @@ def test_network_gradients():
 
 def test_network_gradients_of_learned_vectors():
     rng = np.random.default_rng(1)
-    network = Network(3 + 2 * recurrent.VECTOR, 2, words=3, runs=5)
+    network = Network(3, 2, words=3, runs=5)
     for table in ("words", "runs"):
         network.weights[table][1:] = rng.standard_normal(network.weights[table][1:].shape)
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}

@@ -56,7 +56,7 @@ def _sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 class Network:
     """One score for each sequence of input vectors; `real` marks the steps that a sequence has.
 
-    With `words` and `runs`, the sizes of the tables of learned vectors, the network also reads words. Row 0 of "words" is
+    With `words` and `runs`, the sizes of the tables of learned vectors, the network reads words besides its `inputs`. Row 0 of "words" is
     for all that have no vector of their own and stays zero.
     """
 
@@ -72,6 +72,7 @@ class Network:
             "bias": np.zeros((2, 3 * hidden, 1), np.float32), "attend": start(2, hidden), "out": start(2, hidden),
             "level": np.zeros(1, np.float32)}
         if words:
+            self.weights["input"] = np.concatenate([self.weights["input"], start(2, 3 * hidden, 2 * VECTOR)], 2)
             self.weights["words"], self.weights["runs"] = np.zeros((words, VECTOR), np.float32), np.zeros((runs, VECTOR), np.float32)
 
     def vectors(self, spelled: Spelled) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewire.llm.columns import with_text_columns
 from tidewire.llm.labelled import held_out, lessons
-from tidewire.llm.recurrent import VECTOR, Network, Spelled, joined
+from tidewire.llm.recurrent import Network, Spelled, joined
 from tidewire.llm.words import MARKS, Words, hash_words, mixed, text_slices
 
 WINDOW, STEP = 48, 24
@@ -31,7 +31,8 @@ ROUNDS = 2
 #: Every so many labelled texts of a class, one is kept from the network, to turn its values into scores by.
 ASIDE = 5
 _INPUTS = 4
-_AT_ONCE = 4_096
+#: Windows that the network reads at once, and bytes of text that fitting looks at together.
+_AT_ONCE, _LESSON_BYTES = 1_024, 1 << 18
 
 
 def _runs(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +49,10 @@ def _runs(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _lean(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
     """From -1 to 1: how far the toxic documents with a feature exceed what chance gives."""
-    expected = (toxic + clean) * (n_toxic / max(n_toxic + n_clean, 1))
-    return np.tanh((toxic - expected) / np.sqrt(expected + 1) / 6).astype(np.float32)
+    expected = (toxic + clean).astype(np.float32) * np.float32(n_toxic / max(n_toxic + n_clean, 1))
+    lean = toxic.astype(np.float32) - expected
+    lean /= 6 * np.sqrt(expected + 1)
+    return np.tanh(lean, out=lean)
 
 
 @dataclass
@@ -163,18 +166,18 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel | None:
     if not totals.all():
         return None
     seen = [(np.zeros(WORD_SLOTS, np.int32), np.zeros(RUN_SLOTS, np.int32)) for _ in range(2)]
-    for first, end in text_slices(texts):
+    for first, end in text_slices(texts, _LESSON_BYTES):
         words = hash_words(texts.slice(first, end - first), MARKS)
         for k in range(end - first):
             for counts, slots in zip(seen[toxic[first + k]], _features(words, k), strict=True):
                 counts[slots] += 1
     common = seen[0][0] + seen[1][0] >= COMMON
-    vectors = np.where(common, np.cumsum(common), 0).astype(np.int32)
+    vectors = np.cumsum(common, dtype=np.int32) * common
     tables = []  # leanings for clean texts, for toxic ones, and for new ones
     for own in ((0, 1), (1, 0), (0, 0)):
         tables.append(Leanings(*(_lean(np.maximum(t - own[0], 0), np.maximum(c - own[1], 0), totals[1], totals[0])
                                  for t, c in zip(seen[1], seen[0], strict=True)), vectors))
-    network = Network(_INPUTS + 2 * VECTOR, words=int(common.sum()) + 1, runs=RUN_VECTORS)
+    network = Network(_INPUTS, words=int(common.sum()) + 1, runs=RUN_VECTORS)
     chosen, aside = [_lessons(texts, toxic, tables, None)], np.zeros(len(toxic), bool)
     for label in (0, 1):
         aside[np.flatnonzero(toxic == label)[ASIDE - 1::ASIDE]] = True
@@ -211,7 +214,7 @@ def _joined(parts: list[Lessons]) -> Lessons:
 def _lessons(texts: pa.Array, toxic: np.ndarray, tables: list[Leanings], network: Network | None) -> Lessons:
     """Each text's worst window, by the network or else by its words' leanings."""
     out = []
-    for first, end in text_slices(texts):
+    for first, end in text_slices(texts, _LESSON_BYTES):
         words = hash_words(texts.slice(first, end - first), MARKS)
         text, start = windows(words.counts)
         for label in (0, 1):
@@ -250,7 +253,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: in
     from. Null and empty texts, and texts without letters or digits, score 0; so do
     all texts if the labels don't have both classes.
     """
-    model = fit(*examples(docs, lessons(labels, "toxic", folds, fold)))
+    known = lessons(labels, "toxic", folds, fold)
+    texts, toxic = examples(docs, known)
+    model = fit(texts, toxic)
+    if model:  # fitted on as many of each class as there are, up to a number; scores are for their share in the labels
+        count = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+        model.level += float(np.log(count[1] / count[0]) - np.log(toxic.sum() / (1 - toxic).sum()))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # tables of fixed size and a few weights
 
     def score(texts: pa.Array) -> list:
