@@ -13,7 +13,7 @@ from tidewire import schemas
 from tidewire.operators import maintenance
 from tidewire.plans import storage_jobs, stored_jobs
 from tidewire.plans.common import stored_as_of, table_path
-from tidewire.sinks import fs
+from tidewire.sinks import fs, store as store_module
 from tidewire.sinks.files import AVRO, ensure_table
 from tidewire.sinks.segments import SegmentLog
 from tidewire.sinks.store import ArticleStore, batch_key
@@ -49,6 +49,23 @@ def test_compaction_keeps_rows_and_lowers_file_count(spark):
     assert again.files_after <= report.files_after and rows(store.read()) == rows(history)
 
 
+def test_batches_write_few_files_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "ROWS_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # as in streaming queries
+    day = F.when(F.col("id") < 600, 0).otherwise(F.col("id") % 5)
+    made = session.range(1000).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ANALYTICS.fields if f.name not in ("category", "published_date", "kafka_offset")],
+        F.when(day != 3, "sports").alias("category"), F.date_add(F.lit("2026-01-01").cast("date"), day.cast("int")).alias("published_date"),
+        F.col("id").alias("kafka_offset")).repartition(8)
+    store = storage_jobs.analytics_store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.append_batch(made, 0)
+    assert rows(store.read_batches()) == rows(made)
+    files = Counter(f.split("published_date=")[1].split("/")[0] for f in store.read_batches().inputFiles())
+    assert files.pop("2026-01-01") in range(2, 8)  # 680 rows are split into 7 pieces, some in one task
+    assert files == {f"2026-01-0{d}": 1 for d in (2, 3, 4, 5)}
+
+
 def test_snapshot_with_wrong_count_is_not_committed(spark):
     store = scattered_store(spark, data_dir("sf0.001"))
     snapshot = store.snapshot()

@@ -31,6 +31,9 @@ from pyspark.sql.types import StructType
 from tidewire.sinks import fs
 from tidewire.sinks.segments import COMMIT_OPTIONS, SegmentLog
 
+#: Rows of one partition that a single task of a streaming query writes.
+ROWS_PER_TASK = 100_000
+
 
 def batch_key(batch_id: int) -> str:
     return f"{int(batch_id):012d}"
@@ -184,13 +187,26 @@ class ArticleStore:
         """Append one micro-batch; a batch already committed is skipped."""
         return self.append(df, batch_key(batch_id))
 
+    def _by_folder(self, df: DataFrame) -> DataFrame:
+        """Deal rows by partition, so that a folder gets few files however many tasks write.
+
+        Adaptive execution splits a dominant partition across tasks and merges small ones. Streaming queries
+        run without it and ignore the hint, so there large partitions are counted and split by a hash of their rows.
+        """
+        keys = list(self.partition_by)
+        if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return df.hint("rebalance", *keys)
+        large = (df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
+                 .where(F.col("_rows") > ROWS_PER_TASK))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        piece = F.when(F.col("_rows").isNotNull(), F.pmod(F.xxhash64(*df.columns), F.ceil(F.col("_rows") / ROWS_PER_TASK)))
+        return df.join(F.broadcast(large), same, "left").repartition(*keys, piece).select(*df.columns)
+
     def append(self, df: DataFrame, key: str) -> bool:
         """Append rows under a key of their own; keys are folded into snapshots in their order."""
         out = self._write(df)
         if self.partition_by:
-            # Adaptive execution splits a dominant partition across tasks and
-            # merges small ones, so each batch writes few files without skew.
-            out = out.hint("rebalance", *self.partition_by)
+            out = self._by_folder(out)
         return self.batches.write(out, key, partition_by=self.partition_by,
                                   options=self._options())
 
