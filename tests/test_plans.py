@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tidewire import schemas
+from tidewire.operators import maintenance
 from tidewire.plans import enrich_jobs, ingest_jobs, stored_jobs
 from tidewire.plans.common import table_path
 from tidewire.plans.storage_jobs import analytics_store
@@ -40,6 +41,17 @@ def test_each_message_is_parsed_once(spark, job):
     assert plan.count("from_json(ArrayType(StructType(StructField(id,") == 1, plan
 
 
+def test_compaction_joins_no_shuffled_rows(spark):
+    store = analytics_store(spark, "/unused")
+    history = spark.read.schema(schemas.ANALYTICS).parquet(table_path(data_dir("sf0.001"), "article_history"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        plan = maintenance.in_few_files(history, store, 10)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_latest_row_is_combined_before_the_shuffle(spark):
     plan = executed(stored_jobs.upsert_latest(spark, data_dir("sf0.001")))
     assert "partial_max_by" in plan

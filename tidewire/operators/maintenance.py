@@ -30,8 +30,8 @@ from tidewire.sinks.segments import SegmentLog
 from tidewire.sinks.store import ArticleStore, Part
 
 HOT_ARRIVAL = ("kafka_timestamp", "kafka_partition", "kafka_offset")
-#: Rows of one data file of the analytics table.
-TARGET_ROWS = 2_000_000
+#: Rows of one data file, which one task writes.
+TARGET_ROWS = 500_000
 log = logging.getLogger(__name__)
 
 
@@ -64,11 +64,12 @@ def in_few_files(rows: DataFrame, store: ArticleStore, target_rows_per_file: int
     """
     keys, order = list(store.partition_by), ["kafka_partition", "kafka_offset"]
     rows = rows.withColumn("_file", F.input_file_name())
-    files = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("_file").alias("_files"))
-             .select(*[F.col(k).alias(f"_{k}") for k in keys],
-                     F.greatest(F.least(F.ceil(F.col("_rows") / target_rows_per_file), "_files"), F.lit(1)).alias("_files")))
+    several = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("_file").alias("_files"))
+               .select(*[F.col(k).alias(f"_{k}") for k in keys],
+                       F.least(F.ceil(F.col("_rows") / target_rows_per_file), "_files").alias("_files"))
+               .where(F.col("_files") > 1))
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    dealt = rows.drop("_file").join(files, same).withColumn("_file", F.pmod(F.xxhash64(*order), "_files"))
+    dealt = rows.drop("_file").join(F.broadcast(several), same, "left").withColumn("_file", F.pmod(F.xxhash64(*order), F.coalesce("_files", F.lit(1))))
     return dealt.repartition(*keys, "_file").sortWithinPartitions(*keys, *order)
 
 

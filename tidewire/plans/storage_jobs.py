@@ -129,7 +129,7 @@ def expire_hot_table(spark: SparkSession, tables_dir: str, as_of=None, days: int
     return maintenance.hot_view(store)
 
 
-def compact(spark: SparkSession, table_root: str, target_rows_per_file: int = 2_000_000) -> DataFrame:
+def compact(spark: SparkSession, table_root: str, target_rows_per_file: int = maintenance.TARGET_ROWS) -> DataFrame:
     """Compact an analytics table in place of its old snapshot; return its rows read back."""
     store = analytics_store(spark, table_root)
     maintenance.compact_table(store, target_rows_per_file)
