@@ -12,6 +12,8 @@ from tidewire.operators import maintenance
 from tidewire.plans import enrich_jobs, ingest_jobs, stored_jobs
 from tidewire.plans.common import table_path
 from tidewire.plans.storage_jobs import analytics_store
+from tidewire.sources import stream_messages
+from tidewire.streaming import aggregates
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -41,6 +43,12 @@ def test_each_message_is_parsed_once(spark, job):
     assert plan.count("from_json(ArrayType(StructType(StructField(id,") == 1, plan
 
 
+def test_streamed_volume_stays_in_the_jvm(spark):
+    messages = stream_messages(spark, table_path(data_dir("sf0.001"), "news_messages"))
+    plan = aggregates.source_volume_changes(messages, "2026-04-01")._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and not any(node in plan for node in PYTHON_NODES), plan
+
+
 def test_compaction_joins_no_shuffled_rows(spark):
     store = analytics_store(spark, "/unused")
     history = spark.read.schema(schemas.ANALYTICS).parquet(table_path(data_dir("sf0.001"), "article_history"))

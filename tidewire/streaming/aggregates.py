@@ -120,41 +120,12 @@ def run_hot_category_counts(spark: SparkSession, source: str, root: str, as_of,
 
 # -- per-outlet daily volume -----------------------------------------------------------
 
-VOLUME_DELTAS = ("key string, day date, messages bigint, valid bigint, rejected bigint, "
-                 "corrupt bigint, new_ids bigint, deliveries bigint")
-SEEN_STATE = "seen string"
 VOLUME = ("key string, day date, messages bigint, valid bigint, rejected bigint, corrupt bigint, "
           "distinct_ids bigint, deliveries bigint")
 
 
-def _track_messages(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count first deliveries of messages within one (outlet, day, article) group.
-
-    A group is one article id, or a single message when the id is missing, so
-    its state holds only that article's message coordinates.
-    """
-    outlet, day, group = key
-    seen = set(state.get[0].split(",")) if state.exists and state.get[0] else set()
-    had_any = bool(seen)
-    counts = dict(messages=0, valid=0, rejected=0, corrupt=0, deliveries=0)
-    for pdf in batches:
-        counts["deliveries"] += len(pdf)
-        for row in pdf.itertuples(index=False):
-            coord = f"{row.partition}:{row.offset}"
-            if coord in seen:
-                continue
-            seen.add(coord)
-            counts["messages"] += 1
-            counts["valid" if row.n_errors == 0 else "rejected"] += 1
-            counts["corrupt"] += int(row.parse_status != "ok")
-    state.update((",".join(sorted(seen)),))
-    new_ids = int(not had_any and counts["messages"] > 0 and group.startswith("i:"))
-    yield pd.DataFrame({"key": [outlet], "day": [day], **{k: [v] for k, v in counts.items()},
-                        "new_ids": [new_ids]})
-
-
 def _merge_volume(rows: DataFrame, keys: list[str]) -> DataFrame:
-    sums = [F.sum(c).cast("bigint").alias(c) for c in
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in
             ("messages", "valid", "rejected", "corrupt", "deliveries")]
     return rows.groupBy("key", "day").agg(
         *sums, (F.sum(F.coalesce("distinct_ids", F.lit(0)))
@@ -162,15 +133,23 @@ def _merge_volume(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def source_volume_changes(messages: DataFrame, as_of) -> DataFrame:
-    typed = ingest.typed_messages(messages, as_of)
-    group = F.coalesce(F.concat(F.lit("i:"), F.col("id")),
-                       F.concat(F.lit("m:"), F.col("partition").cast("string"), F.lit(":"),
-                                F.col("offset").cast("string")))
-    return (typed.select("key", utc_date(F.col("timestamp")).alias("day"), group.alias("group"),
-                         "partition", "offset", F.size("errors").alias("n_errors"), "parse_status")
-            .groupBy("key", "day", "group")
-            .applyInPandasWithState(_track_messages, VOLUME_DELTAS, SEEN_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+    """Rows to add to the volume of an outlet and day: each delivery, each message's first one, and each new article id.
+
+    A message and an article id are both keys of one deduplication, told apart by the message's coordinates,
+    so its state grows by two short keys a message.
+    """
+    day = utc_date(F.col("timestamp")).alias("day")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    typed = ingest.typed_messages(messages, as_of).select(
+        "key", day, "id", "partition", "offset", (F.size("errors") == 0).alias("valid"), (F.col("parse_status") != "ok").alias("corrupt"))
+    message = F.struct("partition", "offset", one.alias("messages"), F.col("valid").cast("bigint").alias("valid"),
+                       (~F.col("valid")).cast("bigint").alias("rejected"), F.col("corrupt").cast("bigint").alias("corrupt"), none.alias("new_ids"))
+    article = F.struct(F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"), none.alias("messages"),
+                       none.alias("valid"), none.alias("rejected"), none.alias("corrupt"), one.alias("new_ids"))
+    firsts = (typed.select("key", "day", "id", F.explode(F.array_compact(F.array(message, F.when(F.col("id").isNotNull(), article)))).alias("first"))
+              .select("key", "day", "id", "first.*").dropDuplicates(["key", "day", "id", "partition", "offset"]))
+    deliveries = messages.select(F.col("key").cast("string").alias("key"), day, one.alias("deliveries"))
+    return firsts.drop("id", "partition", "offset").unionByName(deliveries, allowMissingColumns=True)
 
 
 def run_source_volume(spark: SparkSession, source: str, root: str, as_of) -> DataFrame:
