@@ -49,6 +49,11 @@ def test_streamed_volume_stays_in_the_jvm(spark):
     assert "Deduplicate" in plan and not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_words_of_an_article_are_counted_where_it_is(spark):
+    plan = executed(stored_jobs.infer_categories(spark, data_dir("sf0.001")))
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(id" in line and "word" in line], plan
+
+
 def test_compaction_joins_no_shuffled_rows(spark):
     store = analytics_store(spark, "/unused")
     history = spark.read.schema(schemas.ANALYTICS).parquet(table_path(data_dir("sf0.001"), "article_history"))

@@ -24,13 +24,17 @@ def infer_categories(articles: DataFrame) -> DataFrame:
     """
     label = F.lower(F.trim("category"))
     known = articles.select("id", F.when(label.isin(*KNOWN_CATEGORIES), label).alias("known"), article_text().alias("text"))
-    words = (known.select("id", "known", F.explode(letter_runs(F.col("text"))).alias("word"))
-             .groupBy("id", "known", "word").agg(F.count(F.lit(1)).alias("n")))
+
+    def occurrences(rows: DataFrame) -> DataFrame:
+        return rows.select("id", "known", F.explode(letter_runs(F.col("text"))).alias("word"))
+
+    # Articles move by id before they are split, so that their many words needn't.
+    words = occurrences(known.repartition("id")).groupBy("id", "known", "word").agg(F.count(F.lit(1)).alias("n"))
 
     def by_category(value: Column) -> list[Column]:
         return [F.coalesce(F.sum(F.when(F.col("known") == c, value)), F.lit(0)).alias(f"n_{c}") for c in KNOWN_CATEGORIES]
 
-    counts = words.groupBy("word").agg(*by_category(F.col("n")))
+    counts = occurrences(known).groupBy("word").agg(*by_category(F.lit(1)))
     totals = counts.agg(F.count(F.lit(1)).alias("vocabulary"), *[F.sum(f"n_{c}").alias(f"total_{c}") for c in KNOWN_CATEGORIES])
     labelled = known.agg(*[F.count_if(F.col("known") == c).alias(f"with_{c}") for c in KNOWN_CATEGORIES])
 
