@@ -185,3 +185,16 @@ def test_stream_enrichment_matches_batch_features(spark, tables_dir):
     assert have == want
     stream_kw = stream_jobs.stream_keywords_fixed_df(spark, tables_dir)
     assert rows(got, ["partition", "offset", "keywords"]) == rows(stream_kw, ["partition", "offset", "keywords"])
+
+
+def test_only_rejected_messages_keep_their_text(spark, tmp_path):
+    # Both messages are made up for this test.
+    whole = ('{"id": "0b6f1c1e-8a53-4f4e-9a52-3d6f0f1f7a01", "title": "t", "description": "d", "url": "https://example.org/a", '
+             '"published": "2026-03-01T00:00:00Z", "language": "en"}')
+    batch = spark.createDataFrame([(b"k", whole.encode(), "t", 0, 0, None, 0), (b"k", b"{broken", "t", 0, 1, None, 0)], schemas.ENVELOPE)
+    tables = IngestTables.at(spark, str(tmp_path))
+    job = IngestJob(spark, tables, "2026-03-02T00:00:00Z")
+    typed = job.typed(batch, job.as_of)
+    assert {r["offset"]: r["value"] for r in typed.collect()} == {0: None, 1: "{broken"}
+    job.process_batch(batch, 0)
+    assert [r["value"] for r in tables.rejected.read(schemas.REJECTED).collect()] == ["{broken"]

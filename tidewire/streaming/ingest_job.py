@@ -112,11 +112,16 @@ class IngestJob:
         return as_timestamp(fs.read_text(self.spark, marker).strip())
 
     def typed(self, batch: DataFrame, as_of) -> DataFrame:
-        """Typed rows: validated, or with validation off just decoded, parsed and coerced."""
+        """Typed rows: validated, or with validation off just decoded, parsed and coerced.
+
+        Only rejected messages keep their text, which is most of a row, as only they are stored with it.
+        """
         s = self.settings
         if s.validate:
-            return ingest.typed_messages(batch, as_of, s.check_uuid, s.fill_ids)
-        return ingest.coerce_article_types(ingest.parse_articles(ingest.decode_envelope(batch)))
+            typed = ingest.typed_messages(batch, as_of, s.check_uuid, s.fill_ids)
+            return typed.withColumn("value", F.when(F.size("errors") > 0, F.col("value")))
+        typed = ingest.coerce_article_types(ingest.parse_articles(ingest.decode_envelope(batch)))
+        return typed.withColumn("value", F.lit(None).cast("string"))
 
     def _with_features(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Analytics rows with the features that were written for their batch."""
@@ -149,7 +154,9 @@ class IngestJob:
             routed = routed.withColumn("is_hot", F.col("is_hot") & hot_eligible)
             counts = routed.agg(F.count(F.lit(1)).alias("n"),
                                 F.count_if("is_hot").alias("hot")).first()
-            if s.validate and counts["n"] < typed.count():
+            received = typed.count()
+            batch.unpersist()  # the typed rows are all there now
+            if s.validate and counts["n"] < received:
                 self.tables.rejected.write(ingest.rejected_records(typed), batch_key(batch_id))
             if self.enrich is not None and counts["n"] > 0:
                 self.tables.features.write(self.enrich(routed), batch_key(batch_id))
