@@ -273,3 +273,11 @@ def test_text_features_on_made_up_prose(spark):
                                     ("end", "time"), ("york", "place")], schemas.TOPIC_DICTIONARY)
     t = {r["id"]: r["topics"] for r in enrich.assign_topics(hot, topics, 2).collect()}
     assert t == {"a": ["mood"], "b": [], "c": []}
+
+
+def test_usual_instants_are_read_without_taking_them_apart(spark, monkeypatch):
+    from tidewire.functions import timestamps
+    monkeypatch.setattr(timestamps, "ISO_INSTANT", "(?!)" + "()" * 6)
+    texts = spark.createDataFrame([("2026-03-01T10:00:00Z",), ("2026-03-01 12:00:00.0+02:00",), ("2026-03-01T10:00",)], "t string")
+    micros = [r[0] for r in texts.select(F.unix_micros(timestamps.parse_iso_instant(F.col("t")))).collect()]
+    assert micros == [1772359200000000, 1772359200000000, None]  # the last one needs the pattern that is switched off here

@@ -17,6 +17,8 @@ ISO_INSTANT = (
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?"
     r"(?: ?(Z|[+-]\d{2}:?\d{2}))?\z"
 )
+# The usual form, which a cast reads as it is.
+FULL_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})\z"
 MICROS_PER_DAY = 86_400_000_000
 UTC = dt.timezone.utc
 
@@ -43,7 +45,8 @@ def parse_iso_instant(text: Column) -> Column:
     canonical = F.concat(
         group(1), F.lit("T"), part(2), F.lit(":"), part(3), F.lit(":"), part(4),
         F.lit("."), F.rpad(group(5), 6, "0"), zone)
-    return F.when(text.rlike(ISO_INSTANT), canonical.try_cast("timestamp"))
+    return (F.when(text.rlike(FULL_INSTANT), text.try_cast("timestamp"))
+            .when(text.rlike(ISO_INSTANT), canonical.try_cast("timestamp")))
 
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")

@@ -66,10 +66,14 @@ def parse_articles(decoded: DataFrame) -> DataFrame:
 
 
 def _as_written(parsed: Column, name: str) -> Column:
-    """The parser rewrites fractions (1.50 becomes 1.5): take such a number from the message text."""
+    """The parser rewrites fractions (1.50 becomes 1.5): take such a number from the message text.
+
+    The conditions are nested, as Spark may evaluate both sides of an AND, and would then search every text for every field.
+    """
     written = F.regexp_extract("value", rf"""["']{name}["']\s*:\s*(-?[0-9][0-9.eE+-]*)""", 1)
     same = written.try_cast("double") == parsed.try_cast("double")
-    return F.when(parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & same, written).otherwise(parsed)
+    rewritten = (F.octet_length(parsed) <= 32) & parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
+    return F.when(rewritten, F.when(same, written).otherwise(parsed)).otherwise(parsed)
 
 
 def coerce_article_types(parsed: DataFrame) -> DataFrame:
