@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, norm
@@ -66,6 +67,23 @@ def test_batches_write_few_files_without_adaptive_execution(spark, monkeypatch):
     assert files == {f"2026-01-0{d}": 1 for d in (2, 3, 4, 5)}
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_spellings_of_a_category_share_a_folder(spark, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    spellings = F.array(*map(F.lit, ["sports", " Sports ", "SPORTS", "weather", "local"]))
+    made = session.range(50).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ANALYTICS.fields if f.name not in ("category", "published_date", "kafka_offset")],
+        F.get(spellings, (F.col("id") % 5).cast("int")).alias("category"), F.lit("2026-01-01").cast("date").alias("published_date"),
+        F.col("id").alias("kafka_offset")).repartition(8)
+    store = storage_jobs.analytics_store(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.append_batch(made, 0)
+    for _ in range(2):  # as appended, and compacted
+        assert rows(store.read()) == rows(made)
+        assert sorted(f.split("category=")[1].split("/")[0] for f in store.read().inputFiles()) == ["other", "sports"]
+        maintenance.compact_table(store)
+
+
 def test_snapshot_with_wrong_count_is_not_committed(spark):
     store = scattered_store(spark, data_dir("sf0.001"))
     snapshot = store.snapshot()

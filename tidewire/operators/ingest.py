@@ -175,6 +175,10 @@ def normalize_category(c: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
+#: The analytics table has one folder a day for each known category, however senders spell it.
+ANALYTICS_FOLDERS = {"category": normalize_category}
+
+
 def url_host(url: Column) -> Column:
     """The host of a url as written: no scheme, user info, port, path, query or fragment."""
     return F.regexp_extract(url, r"^(?:(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//)?(?:[^@/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)", 1)

@@ -60,17 +60,18 @@ def _upto(store: ArticleStore) -> str:
 def in_few_files(rows: DataFrame, store: ArticleStore, target_rows_per_file: int) -> DataFrame:
     """Deal rows so that a partition gets the files that its size needs, but no more than it is read from.
 
-    All rows of one file go to one task, sorted; a large partition is spread over several by its messages.
+    All rows of one file go to one task, and the store sorts them; a large partition is spread over several by its messages.
     """
-    keys, order = list(store.partition_by), ["kafka_partition", "kafka_offset"]
-    rows = rows.withColumn("_file", F.input_file_name())
+    folders, order = {f"_in_{k}": store.folder(k) for k in store.partition_by}, ["kafka_partition", "kafka_offset"]
+    keys = list(folders)
+    rows = rows.withColumns({"_file": F.input_file_name(), **folders})
     several = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("_file").alias("_files"))
                .select(*[F.col(k).alias(f"_{k}") for k in keys],
                        F.least(F.ceil(F.col("_rows") / target_rows_per_file), "_files").alias("_files"))
                .where(F.col("_files") > 1))
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     dealt = rows.drop("_file").join(F.broadcast(several), same, "left").withColumn("_file", F.pmod(F.xxhash64(*order), F.coalesce("_files", F.lit(1))))
-    return dealt.repartition(*keys, "_file").sortWithinPartitions(*keys, *order)
+    return dealt.repartition(*keys, "_file")
 
 
 def compact_table(store: ArticleStore, target_rows_per_file: int = TARGET_ROWS) -> RewriteReport:

@@ -101,9 +101,9 @@ def route_batch(spark: SparkSession, tables_dir: str, as_of=None, hot_days: int
     routed = routing.route_batch(valid, as_of, hot_days)
     root = fs.work_root(spark)
     legs = {"hot": ArticleStore(spark, f"{root}/hot", schemas.ANALYTICS,
-                                partition_by=schemas.ANALYTICS_PARTITIONS),
+                                partition_by=schemas.ANALYTICS_PARTITIONS, folders=ingest.ANALYTICS_FOLDERS),
             "analytics": ArticleStore(spark, f"{root}/analytics", schemas.ANALYTICS,
-                                      partition_by=schemas.ANALYTICS_PARTITIONS)}
+                                      partition_by=schemas.ANALYTICS_PARTITIONS, folders=ingest.ANALYTICS_FOLDERS)}
     rows = ingest.to_analytics_rows(ingest.stamp_processing_time(routed, as_of), 0)
     hot_rows = ingest.to_analytics_rows(
         ingest.stamp_processing_time(routed.where("is_hot"), as_of), 0)

@@ -24,7 +24,7 @@ LEGACY_LAYOUT = (*schemas.LEGACY_COLUMNS, "published_date")
 
 def analytics_store(spark: SparkSession, root: str, initial: str | None = None) -> ArticleStore:
     return ArticleStore(spark, root, schemas.ANALYTICS, partition_by=schemas.ANALYTICS_PARTITIONS,
-                        initial=initial)
+                        initial=initial, folders=ingest.ANALYTICS_FOLDERS)
 
 
 def hot_store(spark: SparkSession, root: str, initial: str | None = None) -> ArticleStore:

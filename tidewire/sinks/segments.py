@@ -24,7 +24,8 @@ from tidewire.sinks import fs
 
 # Folders become visible only through their marker, so tasks may commit their
 # files in place: the job commit then has no per-file renames to do.
-COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+COMMIT_ALGORITHM = "mapreduce.fileoutputcommitter.algorithm.version"
+COMMIT_OPTIONS = {COMMIT_ALGORITHM: "2"}
 
 
 @dataclass(frozen=True)

@@ -15,21 +15,23 @@ using them.  This assumes a single writer per table.
 
 Partition columns are written as directories.  A directory value cannot tell
 an empty string from null, so each partition column also keeps its exact text
-in a data column ``<name>_text``, and reads restore the exact value.
+in a data column ``<name>_text``, and reads restore the exact value.  The folder can
+therefore name something coarser (``folders``), so that many spellings of one category
+don't make a folder, and a small file, each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from tidewire.sinks import fs
-from tidewire.sinks.segments import COMMIT_OPTIONS, SegmentLog
+from tidewire.sinks.segments import COMMIT_ALGORITHM, COMMIT_OPTIONS, SegmentLog
 
 #: Rows of one partition that a single task of a streaming query writes.
 ROWS_PER_TASK = 100_000
@@ -55,13 +57,14 @@ class Part:
 class ArticleStore:
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
                  partition_by: tuple[str, ...] = (), initial: str | None = None,
-                 compression: str = "zstd"):
+                 compression: str = "zstd", folders: dict[str, Callable[[Column], Column]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.initial = initial
         self.compression = compression
+        self.folders = folders or {}
         self.batches = SegmentLog(spark, f"{self.root}/batches")
         self.snapshot_dir = f"{self.root}/_snapshots"
 
@@ -76,7 +79,11 @@ class ArticleStore:
         df = df.select(*self.schema.fieldNames(), *more)
         for f in self.physical_schema.fields[len(self.schema.fields):]:
             df = df.withColumn(f.name, F.col(f.name[: -len("_text")]))
-        return df
+        return df.withColumns({c: self.folder(c) for c in self.folders})
+
+    def folder(self, name: str) -> Column:
+        """What the folder of a row is named after, for one of the partition columns."""
+        return self.folders.get(name, lambda c: c)(F.col(name))
 
     def _from_physical(self, df: DataFrame) -> DataFrame:
         cols = []
@@ -124,6 +131,8 @@ class ArticleStore:
         path = f"{self.root}/snapshots/snapshot={name}"
         levels = ("archive", *self.partition_by) if from_archive else self.partition_by
         out = self._to_physical(df, *levels[:len(levels) - len(self.partition_by)])
+        if levels:
+            out = out.sortWithinPartitions(*levels, "kafka_partition", "kafka_offset")
         writer = out.write.mode("errorifexists").options(**COMMIT_OPTIONS).options(**self._options())
         if levels:
             writer = writer.partitionBy(*levels)
@@ -191,24 +200,28 @@ class ArticleStore:
         """Deal rows by partition, so that a folder gets few files however many tasks write.
 
         Adaptive execution splits a dominant partition across tasks and merges small ones. Streaming queries
-        run without it and ignore the hint, so there large partitions are counted and split by a hash of their rows.
+        run without it and ignore the hint. There all folders of a small day are written by one task, while a large
+        day is dealt by folder, and large folders are split by a hash of their rows.
         """
         keys = list(self.partition_by)
         if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             return df.hint("rebalance", *keys)
-        large = (df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
-                 .where(F.col("_rows") > ROWS_PER_TASK))
+        first, *others = keys
+        rows = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        day = F.sum("_rows").over(Window.partitionBy(first))
+        large = rows.withColumn("_day", day).where(F.col("_day") > ROWS_PER_TASK).select(*[F.col(k).alias(f"_{k}") for k in keys], "_rows")
         same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-        piece = F.when(F.col("_rows").isNotNull(), F.pmod(F.xxhash64(*df.columns), F.ceil(F.col("_rows") / ROWS_PER_TASK)))
-        return df.join(F.broadcast(large), same, "left").repartition(*keys, piece).select(*df.columns)
+        piece = F.pmod(F.xxhash64(*df.columns), F.ceil(F.col("_rows") / ROWS_PER_TASK))
+        apart = [F.when(F.col("_rows").isNotNull(), F.col(k)) for k in others]
+        return df.join(F.broadcast(large), same, "left").repartition(first, *apart, piece).select(*df.columns)
 
     def append(self, df: DataFrame, key: str) -> bool:
         """Append rows under a key of their own; keys are folded into snapshots in their order."""
-        out = self._write(df)
+        out, options = self._write(df), self._options()
         if self.partition_by:
-            out = self._by_folder(out)
-        return self.batches.write(out, key, partition_by=self.partition_by,
-                                  options=self._options())
+            # A task has most of its days to itself, so the job moves each with one rename and creates no folder twice.
+            out, options = self._by_folder(out), options | {COMMIT_ALGORITHM: "1"}
+        return self.batches.write(out, key, partition_by=self.partition_by, options=options)
 
     def has_batch(self, batch_id: int) -> bool:
         return self.batches.has(batch_key(batch_id))

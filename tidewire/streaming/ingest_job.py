@@ -68,7 +68,7 @@ class IngestTables:
             hot=ArticleStore(spark, f"{root}/hot", HOT_STORE, initial=hot_initial),
             analytics=ArticleStore(spark, f"{root}/analytics", schemas.ENRICHED if enriched else schemas.ANALYTICS,
                                    partition_by=schemas.ANALYTICS_PARTITIONS,
-                                   initial=analytics_initial),
+                                   initial=analytics_initial, folders=ingest.ANALYTICS_FOLDERS),
             rejected=SegmentLog(spark, f"{root}/rejected"),
             metrics=SegmentLog(spark, f"{root}/metrics"),
             features=SegmentLog(spark, f"{root}/features"),
