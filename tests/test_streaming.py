@@ -198,3 +198,18 @@ def test_only_rejected_messages_keep_their_text(spark, tmp_path):
     assert {r["offset"]: r["value"] for r in typed.collect()} == {0: None, 1: "{broken"}
     job.process_batch(batch, 0)
     assert [r["value"] for r in tables.rejected.read(schemas.REJECTED).collect()] == ["{broken"]
+
+
+def test_a_batch_is_typed_as_it_is_read(spark, tables_dir, as_of):
+    cached = []
+
+    class Watched(IngestJob):
+        def typed(self, batch, as_of):
+            cached.append(batch.is_cached)
+            return super().typed(batch, as_of)
+
+    tables, _ = fresh_tables(spark, tables_dir)
+    batch = spark.read.schema(schemas.ENVELOPE).parquet(table_path(tables_dir, "news_messages"))
+    batch = batch.dropDuplicates(["partition", "offset"]).repartition(3)
+    Watched(spark, tables, as_of).process_batch(batch, 0)
+    assert cached == [False]  # keeping the messages besides the typed rows would take twice the room and a pass more

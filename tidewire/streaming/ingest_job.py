@@ -4,10 +4,11 @@ One streaming query reads the topic, drops repeated deliveries of a message
 (its partition and offset; the seen keys live in the checkpointed state
 store), and hands each micro-batch to :meth:`IngestJob.process_batch`, which
 
-1. skips an empty batch without writing anything;
-2. fixes the batch time: the caller's ``as_of``, or the clock at the batch's
+1. types, validates and counts the messages in one pass, and keeps the typed rows
+   for the writes;
+2. skips an empty batch without writing anything;
+3. fixes the batch time: the caller's ``as_of``, or the clock at the batch's
    first attempt, saved beside the tables and reused by any replay;
-3. types and validates the messages once (the batch is persisted);
 4. writes the rejected messages, the analytics leg (every valid row), the hot
    leg (rows published within the hot window, reduced to one per id) and one
    storage-metrics row, each as a segment keyed by the batch id.
@@ -33,7 +34,7 @@ from tidewire import schemas
 from tidewire.functions import as_timestamp
 from tidewire.operators import ingest
 from tidewire.operators.keyed import latest_per_key
-from tidewire.operators.routing import route_batch
+from tidewire.operators.routing import is_hot
 from tidewire.settings import DEFAULT, Settings
 from tidewire.sinks import fs
 from tidewire.sinks.segments import SegmentLog
@@ -102,14 +103,22 @@ class IngestJob:
         self.enrich = enrich
         self.batch_time_dir = f"{tables.root}/_batch_times"
 
-    def batch_time(self, batch_id: int) -> dt.datetime:
-        """The batch time of ``batch_id``: fixed, or the first attempt's clock."""
+    def batch_time(self, batch_id: int, save: bool = True) -> dt.datetime:
+        """The batch time of ``batch_id``: fixed, or the first attempt's clock, which is saved unless told otherwise."""
         if self.as_of is not None:
             return self.as_of
         marker = f"{self.batch_time_dir}/{batch_key(batch_id)}"
-        now = dt.datetime.now(dt.timezone.utc).isoformat()
-        fs.create_marker(self.spark, marker, now)
-        return as_timestamp(fs.read_text(self.spark, marker).strip())
+        if fs.exists(self.spark, marker):
+            return as_timestamp(fs.read_text(self.spark, marker).strip())
+        now = dt.datetime.now(dt.timezone.utc)
+        if save:
+            self.save_batch_time(batch_id, now)
+        return now
+
+    def save_batch_time(self, batch_id: int, moment: dt.datetime) -> None:
+        """Keep the batch time for replays; the first one saved stays."""
+        if self.as_of is None:
+            fs.create_marker(self.spark, f"{self.batch_time_dir}/{batch_key(batch_id)}", moment.isoformat())
 
     def typed(self, batch: DataFrame, as_of) -> DataFrame:
         """Typed rows: validated, or with validation off just decoded, parsed and coerced.
@@ -133,30 +142,22 @@ class IngestJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        typed = None
+        s = self.settings
+        as_of = self.batch_time(batch_id, save=False)
+        typed = self.typed(batch, as_of).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if batch.isEmpty():
+            valid = F.size("errors") == 0 if s.validate else F.lit(True)
+            recent = is_hot(F.col("published"), as_of, s.retention.hot_days) & F.col("id").isNotNull()
+            counts = typed.agg(F.count(F.lit(1)).alias("received"), F.count_if(valid).alias("n"),
+                               F.count_if(valid & recent).alias("hot")).first()
+            if counts["received"] == 0:
                 return
-            as_of = self.batch_time(batch_id)
-            s = self.settings
-            typed = self.typed(batch, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-            if s.validate:
-                rows = ingest.valid_rows(typed)
-                hot_eligible = F.lit(True)
-                if s.normalize_categories:
-                    rows = rows.withColumn("category", ingest.normalize_category(F.col("category")))
-            else:
-                rows = typed
-                hot_eligible = F.col("id").isNotNull()
-            routed = route_batch(ingest.stamp_processing_time(rows, as_of), as_of,
-                                 s.retention.hot_days)
-            routed = routed.withColumn("is_hot", F.col("is_hot") & hot_eligible)
-            counts = routed.agg(F.count(F.lit(1)).alias("n"),
-                                F.count_if("is_hot").alias("hot")).first()
-            received = typed.count()
-            batch.unpersist()  # the typed rows are all there now
-            if s.validate and counts["n"] < received:
+            self.save_batch_time(batch_id, as_of)
+            rows = typed.where(valid)
+            if s.validate and s.normalize_categories:
+                rows = rows.withColumn("category", ingest.normalize_category(F.col("category")))
+            routed = ingest.stamp_processing_time(rows, as_of).withColumn("is_hot", recent)
+            if counts["n"] < counts["received"]:
                 self.tables.rejected.write(ingest.rejected_records(typed), batch_key(batch_id))
             if self.enrich is not None and counts["n"] > 0:
                 self.tables.features.write(self.enrich(routed), batch_key(batch_id))
@@ -178,9 +179,7 @@ class IngestJob:
                   (time.perf_counter() - started) * 1000.0)], schemas.STORAGE_METRICS)
             self.tables.metrics.write(metrics.coalesce(1), batch_key(batch_id))
         finally:
-            if typed is not None:
-                typed.unpersist()
-            batch.unpersist()
+            typed.unpersist()
 
 
 def start_ingest(spark: SparkSession, source: str, tables: IngestTables, checkpoint: str,
