@@ -200,7 +200,7 @@ def test_only_rejected_messages_keep_their_text(spark, tmp_path):
     assert [r["value"] for r in tables.rejected.read(schemas.REJECTED).collect()] == ["{broken"]
 
 
-def test_a_batch_is_typed_as_it_is_read(spark, tables_dir, as_of):
+def test_a_batch_is_typed_as_it_is_read_and_small_outputs_get_one_file(spark, tables_dir, as_of):
     cached = []
 
     class Watched(IngestJob):
@@ -213,3 +213,4 @@ def test_a_batch_is_typed_as_it_is_read(spark, tables_dir, as_of):
     batch = batch.dropDuplicates(["partition", "offset"]).repartition(3)
     Watched(spark, tables, as_of).process_batch(batch, 0)
     assert cached == [False]  # keeping the messages besides the typed rows would take twice the room and a pass more
+    assert len(tables.rejected.read(schemas.REJECTED).inputFiles()) == 1

@@ -41,6 +41,9 @@ from tidewire.sinks.segments import SegmentLog
 from tidewire.sinks.store import ArticleStore, batch_key
 from tidewire.sources.messages import stream_messages
 
+#: Rows of one file of rejected messages, so that a small batch doesn't leave a file per shuffle partition.
+ROWS_PER_FILE = 20_000
+
 HOT_STORE = T.StructType(schemas.HOT.fields + [
     T.StructField("kafka_timestamp", T.TimestampType()),
     T.StructField("kafka_partition", T.IntegerType()),
@@ -86,6 +89,10 @@ def _arrival_columns() -> list:
             F.col("offset").alias("kafka_offset")]
 
 
+def _files(rows: int) -> int:
+    return -(-rows // ROWS_PER_FILE)
+
+
 class IngestJob:
     """The per-micro-batch work of the ingest stream.
 
@@ -158,7 +165,9 @@ class IngestJob:
                 rows = rows.withColumn("category", ingest.normalize_category(F.col("category")))
             routed = ingest.stamp_processing_time(rows, as_of).withColumn("is_hot", recent)
             if counts["n"] < counts["received"]:
-                self.tables.rejected.write(ingest.rejected_records(typed), batch_key(batch_id))
+                rejected = ingest.rejected_records(typed)
+                self.tables.rejected.write(rejected.repartition(_files(counts["received"] - counts["n"]), "partition", "offset"),
+                                           batch_key(batch_id))
             if self.enrich is not None and counts["n"] > 0:
                 self.tables.features.write(self.enrich(routed), batch_key(batch_id))
             if counts["n"] > 0:
