@@ -214,3 +214,4 @@ def test_a_batch_is_typed_as_it_is_read_and_small_outputs_get_one_file(spark, ta
     Watched(spark, tables, as_of).process_batch(batch, 0)
     assert cached == [False]  # keeping the messages besides the typed rows would take twice the room and a pass more
     assert len(tables.rejected.read(schemas.REJECTED).inputFiles()) == 1
+    assert len(tables.hot.read_batches().inputFiles()) == 1

@@ -41,7 +41,7 @@ from tidewire.sinks.segments import SegmentLog
 from tidewire.sinks.store import ArticleStore, batch_key
 from tidewire.sources.messages import stream_messages
 
-#: Rows of one file of rejected messages, so that a small batch doesn't leave a file per shuffle partition.
+#: Rows of one file of rejected messages or hot articles, so that a small batch doesn't leave a file per shuffle partition.
 ROWS_PER_FILE = 20_000
 
 HOT_STORE = T.StructType(schemas.HOT.fields + [
@@ -181,7 +181,7 @@ class IngestJob:
                        .select(*schemas.HOT_COLUMNS, *_arrival_columns()))
                 hot = latest_per_key(hot, "id", ("kafka_timestamp", "kafka_partition",
                                                  "kafka_offset"))
-                self.tables.hot.append_batch(hot, batch_id)
+                self.tables.hot.append_batch(hot.coalesce(_files(counts["hot"])), batch_id)
             finished = dt.datetime.now(dt.timezone.utc)
             metrics = self.spark.createDataFrame(
                 [(counts["n"], counts["hot"], counts["n"], finished,
